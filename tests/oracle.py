@@ -60,7 +60,7 @@ def _sort_key(row):
     return tuple((v is None, str(type(v).__name__) if v is not None else "", v if v is not None else 0) for v in row)
 
 
-def assert_same_rows(spark_df, sql: str, data_dir: str, ordered: bool = False) -> int:
+def assert_same_rows(spark_df, sql: str, data_dir: str, ordered: bool = False, tolerances=None) -> int:
     """The Spark DataFrame and the SQL give the same multiset of rows (floats compared with tolerance)."""
     expected = duckdb_rows(sql, data_dir)
     got = spark_df.toPandas()
@@ -74,5 +74,7 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, ordered: bool = False) -
         e = sorted(e, key=_sort_key)
     for i, (rg, re_) in enumerate(zip(g, e)):
         for c, a, b in zip(cols, rg, re_):
-            assert _close(a, b), f"row {i} column {c}: {a!r} != {b!r}\n{rg}\n{re_}"
+            tol = (tolerances or {}).get(c)
+            ok = _close(a, b) if tol is None else (a is None) == (b is None) and (a is None or abs(a - b) <= tol)
+            assert ok, f"row {i} column {c}: {a!r} != {b!r}\n{rg}\n{re_}"
     return len(g)
