@@ -56,6 +56,9 @@ SELECT unique_key, created_date, closed_date, complaint_type, descriptor, agency
   incident_zip, latitude, longitude, location_type, source_file, n_versions
 FROM ranked WHERE rn = 1"""
 
+LATEST_COMPLAINT_STREAM_SQL = f"""SELECT unique_key, created_date, closed_date, complaint_type, borough,
+  source_file, n_versions FROM ({LATEST_COMPLAINT_BY_KEY_SQL})"""
+
 
 def upsert_latest_complaints(records: DataFrame, table_path: str) -> DataFrame:
     """Upsert the current version of every complaint into the keyed table at table_path.

@@ -15,7 +15,7 @@ def _len(c: Column) -> Column:
     return F.coalesce(F.array_size(c), F.lit(0))
 
 
-def _check_columns() -> list[Column]:
+def check_columns() -> list[Column]:
     """accepted and reason of a payload; a NULL array counts as empty.
 
     The explicit length test is needed because arrays_zip would silently pad
@@ -34,7 +34,7 @@ def _check_columns() -> list[Column]:
 def check_payloads(payloads: DataFrame) -> DataFrame:
     """Per payload: accepted, reason ('no times' or 'length mismatch', else NULL) and n_hours."""
     n = F.when(F.col("hourly").isNull(), F.lit(0)).otherwise(_len(F.col("hourly.time")))
-    return payloads.select("payload_id", *_check_columns(), n.cast("int").alias("n_hours"))
+    return payloads.select("payload_id", *check_columns(), n.cast("int").alias("n_hours"))
 
 
 def flatten_payloads(checked: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def flatten_payloads(checked: DataFrame) -> DataFrame:
 
 def flatten_accepted(payloads: DataFrame) -> DataFrame:
     """Validate, then flatten only the accepted payloads."""
-    return flatten_payloads(payloads.select("*", *_check_columns())).drop("start_date", "end_date")
+    return flatten_payloads(payloads.select("*", *check_columns())).drop("start_date", "end_date")
 
 
 def ingest_payloads(payloads: DataFrame, dest: str, quarantine: str) -> DataFrame:
@@ -66,7 +66,7 @@ def ingest_payloads(payloads: DataFrame, dest: str, quarantine: str) -> DataFram
     Observations are partitioned by the request's range, so rerunning a range
     replaces it. Returns the landed observations.
     """
-    checked = payloads.select("*", *_check_columns())
+    checked = payloads.select("*", *check_columns())
     rejected = checked.where(~F.col("accepted")).select(
         "payload_id", "start_date", "end_date", "reason"
     )
