@@ -56,9 +56,15 @@ class KeyedTable:
     def log(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
-    def read(self) -> DataFrame:
-        """Current table: per key, the row of the highest batch (a grouped max, no global sort)."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """Current table: per key, the row of the highest batch (a grouped max, no global sort).
+
+        With `before`, only batches numbered below it count, which is the table
+        as it was before that batch was written.
+        """
         log = self.log()
+        if before is not None:
+            log = log.where(F.col("batch") < before)
         cols = [c for c in log.columns if c != "batch"]
         latest = log.groupBy(*[F.col(k) for k in self.keys]).agg(
             F.max_by(F.struct(*[F.col(c) for c in cols if c not in self.keys]), F.col("batch")).alias("r")
