@@ -99,15 +99,15 @@ def fit(
     clip: bool,
     params: dict | None = None,
 ) -> FittedModel:
-    """Fit one regressor on the training rows (which must have no NULL feature or label)."""
+    """Fit one regressor on the training rows (which must have no NULL feature or label).
+
+    The boosting loop caches its own binned copy of the rows, so the input is
+    read once; train should be a materialised table rather than a long plan.
+    """
     data = with_features(train, features).withColumn(f"label__{prediction}", F.col(label).cast("double"))
     data = data.select(*_feature_cols(features), f"label__{prediction}")
-    data = data.persist()
-    try:
-        mean = data.agg(F.avg(f"label__{prediction}")).first()[0]
-        model = gbt_pipeline(features, label, prediction, params).fit(data)
-    finally:
-        data.unpersist()
+    mean = data.agg(F.avg(f"label__{prediction}")).first()[0]
+    model = gbt_pipeline(features, label, prediction, params).fit(data)
     return FittedModel(name, tuple(features), label, prediction, model, float(mean or 0.0), clip)
 
 

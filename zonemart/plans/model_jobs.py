@@ -9,6 +9,7 @@ train once and score many times.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -79,24 +80,24 @@ def model_set(spark: SparkSession, data_dir: str, variant: str) -> ModelSet:
     out = new_run_dir(spark, f"models_{variant}")
     if variant == "basic":
         rows = basic_model_rows(spark, data_dir, out)
-        train = rows.where(F.col("split") == "train")
-        trips = models.fit(train, "trips_basic", config.BASIC_TRIPS_FEATURES, "trips", "pred_trips", clip=False)
-        complaints = models.fit(
-            train, "complaints_basic", config.BASIC_COMPLAINTS_FEATURES, "complaints_total",
-            "pred_complaints", clip=False,
-        )
+        specs = [
+            ("trips_basic", config.BASIC_TRIPS_FEATURES, "trips", "pred_trips", False),
+            ("complaints_basic", config.BASIC_COMPLAINTS_FEATURES, "complaints_total", "pred_complaints", False),
+        ]
     elif variant == "extended":
         rows = extended_model_rows(extended_model_inputs(spark, data_dir, out), out)
-        train = rows.where(F.col("split") == "train")
-        trips = models.fit(
-            train, "trips_extended", config.EXTENDED_TRIPS_FEATURES, "trips", "pred_trips", clip=True
-        )
-        complaints = models.fit(
-            train, "complaints_extended", config.EXTENDED_COMPLAINTS_FEATURES, "borough_complaints_total",
-            "pred_complaints", clip=True,
-        )
+        specs = [
+            ("trips_extended", config.EXTENDED_TRIPS_FEATURES, "trips", "pred_trips", True),
+            ("complaints_extended", config.EXTENDED_COMPLAINTS_FEATURES, "borough_complaints_total",
+             "pred_complaints", True),
+        ]
     else:
         raise ValueError(f"unknown variant {variant!r}")
+    train = rows.where(F.col("split") == "train")
+    # The two regressors are independent: fit them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        futures = [pool.submit(models.fit, train, *spec) for spec in specs]
+        trips, complaints = (f.result() for f in futures)
     ms = ModelSet(variant, rows, trips, complaints, out)
     _FITTED[key] = ms
     return ms
