@@ -15,6 +15,7 @@ from zonemart.plans import score_jobs as sj
 
 CASES = [
     ("dedupe_complaints", cj.dedupe_complaints, cj.DEDUPE_COMPLAINTS_SQL),
+    ("complaint_page_quarantine", cj.complaint_page_quarantine, cj.COMPLAINT_PAGE_QUARANTINE_SQL),
     ("latest_complaint_by_key", cj.latest_complaint_by_key, cj.LATEST_COMPLAINT_BY_KEY_SQL),
     ("earliest_complaints", cj.earliest_complaints, cj.EARLIEST_COMPLAINTS_SQL),
     ("union_complaint_sources", cj.union_complaint_sources, cj.UNION_COMPLAINT_SOURCES_SQL),
@@ -40,7 +41,32 @@ def test_job_matches_sql(spark, data_root, folder, name, job, sql):
     # Averages summed in a different order can differ in the last bit, which
     # can split a tie of predicted trips; allow one tied rank in a group.
     tolerances = {"demand_score": 0.01} if name == "demand_score" else None
-    assert assert_same_rows(job(spark, data_dir), sql, data_dir, tolerances=tolerances) > 0
+    n = assert_same_rows(job(spark, data_dir), sql, data_dir, tolerances=tolerances)
+    # Small folders may hold no broken page at all.
+    assert n > 0 or name == "complaint_page_quarantine"
+
+
+def test_page_parsing_on_made_up_bodies(spark):
+    from zonemart.schemas import COMPLAINT_PAGE_SCHEMA
+    from zonemart.sources import complaint_pages
+
+    # Page bodies made up for the test: one good page, one cut off, one empty,
+    # one with an extra key and a missing key.
+    bodies = [
+        (1, '[{"unique_key":"1","created_date":"2023-10-05T01:00:00.000","complaint_type":"Noise"}]'),
+        (2, '[{"unique_key":"2","created_date":"2023-10-0'),
+        (3, "[]"),
+        (4, '[{"unique_key":"4","created_date":"2023-10-05T02:00:00","complaint_type":"LOUD MUSIC",'
+            '"resolution_description":"done"}]'),
+    ]
+    pages = spark.createDataFrame(
+        [(i, "f", 0, None, b) for i, b in bodies], COMPLAINT_PAGE_SCHEMA
+    )
+    bad = [r["page_id"] for r in complaint_pages.quarantined_pages(pages).collect()]
+    assert bad == [2]
+    recs = {r["unique_key"]: r for r in complaint_pages.page_records(pages).collect()}
+    assert set(recs) == {"1", "4"}
+    assert recs["4"]["borough"] is None and recs["1"]["complaint_type"] == "Noise"
 
 
 def test_land_trip_months_statuses(spark, data_root):

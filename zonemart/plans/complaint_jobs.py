@@ -124,3 +124,12 @@ def ingest_complaint_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         _pages(spark, data_dir), f"{out}/complaints", f"{out}/quarantine", config.MART_START, config.MART_END
     )
     return kept
+
+
+COMPLAINT_PAGE_QUARANTINE_SQL = """SELECT page_id, source_file, page_offset, fetched_at, 'unparseable body' AS reason
+FROM complaint_pages WHERE NOT (json_valid(body) AND json_type(body) = 'ARRAY')"""
+
+
+def complaint_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed complaint pages whose body is not a JSON array of objects, for landing monitoring."""
+    return complaint_pages.quarantined_pages(_pages(spark, data_dir))
