@@ -60,18 +60,28 @@ def earliest_complaints(
 
     Order: created time, unique_key, closed_date (NULL first), source_file,
     then the remaining columns, so that ties get a reproducible rank.
-    The ordered slice is a top-k (each task keeps at most offset + limit rows);
-    the 1-based rank is numbered on the slice, whose size the cap bounds.
+
+    Rows are counted per created minute; a running sum over that small table
+    (one row per minute of the range) gives each minute's first position, so
+    only minutes that reach into the slice are kept and each row's rank is
+    its minute's offset plus its row_number within the minute. No task ever
+    gathers more than one minute of rows, however large the cap.
     """
     ts = parse_wallclock("created_date")
     cand = records.where(matches_keywords("complaint_type", keywords) & in_range(ts, start, end))
+    cand = cand.withColumn("_ts", ts).withColumn("_minute", F.date_format("_ts", "yyyy-MM-dd HH:mm"))
     tie_break = [c for c in schemas.COMPLAINT_RECORD_COLUMNS if c not in ("unique_key", "closed_date", "source_file")]
     keys = ["_ts", "unique_key", "closed_date", "source_file"] + tie_break
     order = [F.col(c).asc_nulls_first() for c in keys]
-    top = cand.withColumn("_ts", ts).orderBy(*order).limit(offset + limit)
-    w = Window.orderBy(*order)
-    ranked = top.withColumn("rank", F.row_number().over(w).cast("bigint"))
-    return ranked.where(F.col("rank") > offset).select(
+    per_minute = cand.groupBy("_minute").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_minute.select(
+        F.col("_minute").alias("_m"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+    ).where(F.col("_before") < offset + limit)
+    kept = cand.join(offsets, cand["_minute"] == offsets["_m"])
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy("_minute").orderBy(*order))
+    ranked = kept.withColumn("rank", rank.cast("bigint"))
+    return ranked.where((F.col("rank") > offset) & (F.col("rank") <= offset + limit)).select(
         "rank", "unique_key", "created_date", "closed_date", "complaint_type", "borough",
         "incident_zip", "source_file",
     )

@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger("zonemart")
 
-# Settings the jobs are designed for. Jobs never change a running session;
-# call configure_session on a session you own.
+# Streaming state kept in RocksDB on local disk rather than on the JVM heap, so
+# state that grows with keys (every request number ever seen) does not exhaust memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+# Settings the jobs are designed for; call configure_session on a session you
+# own. Batch jobs never change a running session; streaming jobs only switch a
+# session still on the default state store to RocksDB.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
 }
 
 
@@ -28,6 +35,17 @@ def configure_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a provider.
+
+    A query records its provider in its checkpoint on first start, so this
+    must run before a new streaming query starts.
+    """
+    current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", DEFAULT_STATE_STORE)
+    if current == DEFAULT_STATE_STORE:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 

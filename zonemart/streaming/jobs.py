@@ -23,6 +23,7 @@ from zonemart.functions.time import hour_bucket, parse_wallclock_strict
 from zonemart.functions.values import matches_keywords
 from zonemart.operators.complaints import version_order
 from zonemart.operators.filters import filter_valid_trips
+from zonemart.session import use_rocksdb_state_store
 from zonemart.sources import sinks
 from zonemart.sources import weather_payloads as wp
 from zonemart.sources.tables import KeyedTable
@@ -52,6 +53,7 @@ def _upsert_writer(table: KeyedTable):
 
 
 def _run(query_df: DataFrame, write_fn, checkpoint: str, output_mode: str, once: bool) -> StreamingQuery:
+    use_rocksdb_state_store(query_df.sparkSession)
     writer = (
         query_df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
