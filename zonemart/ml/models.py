@@ -111,6 +111,15 @@ def fit(
     return FittedModel(name, tuple(features), label, prediction, model, float(mean or 0.0), clip)
 
 
+def persist_model(model: FittedModel, path: str) -> FittedModel:
+    """Save the fitted pipeline to path (replacing an earlier save) and return it loaded back."""
+    model.model.write().overwrite().save(path)
+    return FittedModel(
+        model.name, model.features, model.label, model.prediction, PipelineModel.load(path),
+        model.train_mean, model.clip,
+    )
+
+
 def split_random(
     df: DataFrame, test_fraction: float = config.TEST_FRACTION, seed: int = config.SPLIT_SEED
 ) -> DataFrame:

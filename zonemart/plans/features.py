@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from zonemart import config
 from zonemart.functions.time import CALENDAR_COLUMNS, calendar_columns, flag, ntz
 from zonemart.functions.values import flag_at_least
-from zonemart.plans.marts import WEATHER_COLUMNS
 
 
 def _hours_between(start: str, end: str) -> int:
@@ -32,8 +31,7 @@ def calendar_features(hours: DataFrame, column: str = "hour") -> DataFrame:
 
 def model_inputs_extended(gold: DataFrame) -> DataFrame:
     """Extended mart without its weather columns, plus the calendar features of the hour."""
-    keep = [c for c in gold.columns if c not in WEATHER_COLUMNS]
-    return gold.select(*keep, *calendar_columns(F.col("hour")))
+    return time_parts(select_model_inputs(gold, "extended"), "extended")
 
 
 def add_basic_time_features(gold: DataFrame) -> DataFrame:
@@ -47,6 +45,32 @@ def add_basic_time_features(gold: DataFrame) -> DataFrame:
     )
 
 
+BASIC_MODEL_COLUMNS = (
+    "hour", "zone_id", "trips", "avg_trip_distance", "avg_total_amount", "revenue", "complaints_total",
+)
+EXTENDED_MODEL_COLUMNS = (
+    "hour", "zone_id", "borough", "zone_name", "service_zone", "trips", "avg_trip_distance",
+    "avg_total_amount", "revenue", "borough_complaints_total", "borough_trips_total",
+    "complaints_per_100_trips", "lag1_trips", "lag1_borough_complaints_total",
+)
+
+
+def select_model_inputs(gold: DataFrame, variant: str) -> DataFrame:
+    """The mart columns the models read: 7 for the basic mart, 14 for the extended one
+    (the extended models never see the weather columns)."""
+    cols = {"basic": BASIC_MODEL_COLUMNS, "extended": EXTENDED_MODEL_COLUMNS}[variant]
+    return gold.select(*cols)
+
+
+def time_parts(df: DataFrame, variant: str) -> DataFrame:
+    """Time features of the models: three for the basic variant, all calendar flags for the extended one."""
+    if variant == "basic":
+        return add_basic_time_features(df)
+    if variant == "extended":
+        return df.select("*", *calendar_columns(F.col("hour")))
+    raise ValueError(f"unknown variant {variant!r}")
+
+
 def weather_features(
     spark: SparkSession,
     weather_by_hour: DataFrame,
@@ -118,5 +142,5 @@ def gap_filled_zone_panel(
 
 __all__ = [
     "CALENDAR_COLUMNS", "hour_spine", "calendar_features", "model_inputs_extended",
-    "add_basic_time_features", "weather_features", "gap_filled_zone_panel",
+    "add_basic_time_features", "weather_features", "gap_filled_zone_panel", "select_model_inputs", "time_parts",
 ]

@@ -12,7 +12,6 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -199,13 +198,7 @@ def persist_and_reload_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "hour", "zone_id", F.col("pred_trips").alias("pred_trips_saved"),
         F.col("pred_complaints").alias("pred_complaints_saved"),
     )
-    loaded_models = []
-    for m in (ms.trips, ms.complaints):
-        path = f"{out}/{m.name}"
-        m.model.write().overwrite().save(path)
-        loaded_models.append(
-            FittedModel(m.name, m.features, m.label, m.prediction, PipelineModel.load(path), m.train_mean, m.clip)
-        )
+    loaded_models = [models.persist_model(m, f"{out}/{m.name}") for m in (ms.trips, ms.complaints)]
     reloaded = ModelSet(ms.variant, ms.rows, loaded_models[0], loaded_models[1], out)
     loaded = score_batch(reloaded, test).select(
         F.col("hour").alias("l_hour"), F.col("zone_id").alias("l_zone"),

@@ -40,6 +40,15 @@ def page_records(pages: DataFrame) -> DataFrame:
     )
 
 
+def read_complaint_json_files(spark, path: str) -> DataFrame:
+    """Landed complaint pulls stored as JSON files (each an array of request objects).
+
+    Absent keys become NULL and unknown keys are ignored; each file is parsed
+    by the task that reads it.
+    """
+    return spark.read.schema(schemas.COMPLAINT_FIELDS_SCHEMA).option("multiLine", "true").json(path)
+
+
 def quarantined_pages(pages: DataFrame) -> DataFrame:
     """Pages whose body is not a valid JSON array of objects."""
     return (

@@ -91,3 +91,15 @@ def land_trip_months(
     )
     sinks.append_table(record, landed_log_path(dest))
     return result
+
+
+def land_period(df: DataFrame, dest: str, start: str, end: str) -> bool:
+    """Land one pulled date range [start, end) as Parquet under period=<start>_to_<end>.
+
+    Re-running the same range replaces that period only; an empty batch writes
+    nothing. Returns whether anything was written.
+    """
+    if df.isEmpty():
+        return False
+    sinks.replace_partitions(df.withColumn("period", F.lit(f"{start}_to_{end}")), dest, ["period"])
+    return True

@@ -112,3 +112,22 @@ def scan_weather(spark: SparkSession, path: str) -> DataFrame:
         F.col("snowfall").alias("snow_mm"),
         F.col("weathercode").alias("weather_code"),
     )
+
+
+def union_periods(frames, schema) -> DataFrame:
+    """Concatenate period files or pages read separately (for example when their stored types
+    differ), keeping duplicates: each frame is cast to the target schema, and columns a
+    frame lacks are NULL."""
+    out = None
+    for df in frames:
+        cols = []
+        for field in schema.fields:
+            if field.name in df.columns:
+                cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            else:
+                cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        typed = df.select(*cols)
+        out = typed if out is None else out.unionByName(typed)
+    if out is None:
+        raise ValueError("no frames to union")
+    return out

@@ -25,7 +25,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def batch_numbers(spark: SparkSession, path: str) -> list[int]:
-    """Committed batch numbers of the table at path (folders with a _SUCCESS marker)."""
+    """Batch numbers present in the table at path (its batch=<n> folders)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
