@@ -18,6 +18,7 @@ T = dt.datetime.fromisoformat
 
 @pytest.fixture()
 def mart_inputs(spark):
+    # Trips, complaints, zones and weather made up for the test.
     trips = [
         (T("2023-09-30 23:50:00"), 1, 1.0, 10.0),   # before the range; must not feed the lag
         (T("2023-10-31 22:05:00"), 1, 2.0, 10.0),
