@@ -59,6 +59,14 @@ def _partials(trips: DataFrame) -> DataFrame:
     return agg.trips_hourly_partials(filter_valid_trips(trips))
 
 
+def _by_day(gold: DataFrame) -> DataFrame:
+    """Cluster rows by day so that each day partition is written as one file.
+
+    A day holds at most zones x 24 rows, so no task receives an unbounded group.
+    """
+    return gold.repartition("hour_date")
+
+
 def _gold_from_store(store: MartStore, start: str, end: str) -> DataFrame:
     sums = store.partials.read()
     hourly = agg.finish_trips_partials(sums.where(in_range("pickup_hour", start, end)))
@@ -86,7 +94,7 @@ def build_mart(
     sinks.materialize_table(agg.weather_hourly(inputs.weather), store.weather_path)
     sinks.materialize_table(inputs.zones, store.zones_path)
     gold = _gold_from_store(store, start, end)
-    sinks.materialize_table(gold, store.gold_path, ["hour_date"])
+    sinks.materialize_table(_by_day(gold), store.gold_path, ["hour_date"])
     if months:
         sinks.append_table(store.spark.createDataFrame([(m,) for m in months], "source_month string"), store.months_path)
     return store.gold()
@@ -138,6 +146,7 @@ def refresh_month(
     )
     days = [r["d"] for r in changed_days.collect()]
     if days:
-        sinks.replace_partitions(new_gold.where(F.col("hour_date").isin(days)), store.gold_path, ["hour_date"])
+        changed = new_gold.where(F.col("hour_date").isin(days))
+        sinks.replace_partitions(_by_day(changed), store.gold_path, ["hour_date"])
     sinks.append_table(store.spark.createDataFrame([(month,)], "source_month string"), store.months_path)
     return store.gold()

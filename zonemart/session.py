@@ -26,6 +26,10 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+    # Large scans: 256 MB input splits; AQE merges small shuffle partitions up to
+    # 256 MB, so spark.sql.shuffle.partitions can be sized for the largest stage.
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
 }
 
 

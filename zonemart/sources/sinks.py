@@ -19,8 +19,12 @@ CSV_OPTIONS = {
 
 
 def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at path in full and return a scan of what was written."""
-    writer = df.write.mode("overwrite")
+    """Replace the Parquet table at path in full and return a scan of what was written.
+
+    Static overwrite is pinned, so a session set to dynamic partition overwrite
+    cannot leave stale partitions behind.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
