@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonemart import config
-from zonemart.functions.time import CALENDAR_COLUMNS, calendar_columns, flag, ntz
+from zonemart.functions.time import calendar_columns, flag, ntz
 from zonemart.functions.values import flag_at_least
 
 
@@ -141,6 +141,6 @@ def gap_filled_zone_panel(
 
 
 __all__ = [
-    "CALENDAR_COLUMNS", "hour_spine", "calendar_features", "model_inputs_extended",
+    "hour_spine", "calendar_features", "model_inputs_extended",
     "add_basic_time_features", "weather_features", "gap_filled_zone_panel", "select_model_inputs", "time_parts",
 ]

@@ -20,6 +20,7 @@ from zonemart.functions.time import CALENDAR_COLUMNS
 from zonemart.ml import models
 from zonemart.ml.models import FittedModel
 from zonemart.operators import scoring
+from zonemart.operators.filters import drop_incomplete_rows
 from zonemart.plans import features, mart_jobs
 from zonemart.session import new_run_dir
 from zonemart.sources import sinks
@@ -56,7 +57,7 @@ _FITTED: dict[tuple[str, str, str], ModelSet] = {}
 
 def basic_model_rows(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Complete basic-mart rows with time features and the random split, written once."""
-    gold = mart_jobs.gold_basic_table(spark, data_dir).dropna(subset=list(BASIC_COMPLETE))
+    gold = drop_incomplete_rows(mart_jobs.gold_basic_table(spark, data_dir), BASIC_COMPLETE)
     rows = models.split_random(features.add_basic_time_features(gold))
     return sinks.materialize_table(rows, f"{out_dir}/basic_model_rows")
 
@@ -67,7 +68,7 @@ def extended_model_inputs(spark: SparkSession, data_dir: str, out_dir: str) -> D
 
 def extended_model_rows(inputs: DataFrame, out_dir: str) -> DataFrame:
     """Complete extended model rows with the chronological split, written once."""
-    complete = inputs.dropna(subset=list(EXTENDED_COMPLETE))
+    complete = drop_incomplete_rows(inputs, EXTENDED_COMPLETE)
     return sinks.materialize_table(models.split_chronological(complete), f"{out_dir}/extended_model_rows")
 
 
@@ -260,13 +261,13 @@ def split_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chronological 80/20 split of complete extended model rows."""
     out = new_run_dir(spark, "split_chronological")
     inputs = extended_model_inputs(spark, data_dir, out)
-    complete = inputs.dropna(subset=list(EXTENDED_COMPLETE))
+    complete = drop_incomplete_rows(inputs, EXTENDED_COMPLETE)
     return models.split_chronological(complete).select("hour", "zone_id", "split")
 
 
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded random 80/20 split of complete basic model rows."""
-    gold = mart_jobs.gold_basic_table(spark, data_dir).dropna(subset=list(BASIC_COMPLETE))
+    gold = drop_incomplete_rows(mart_jobs.gold_basic_table(spark, data_dir), BASIC_COMPLETE)
     return models.split_random(gold).select("hour", "zone_id", "split")
 
 

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from zonemart.sources import sinks
 from zonemart.sources.tables import path_exists
 
-LOG_SCHEMA = "source_month string, landed_at timestamp_ntz, file_name string, status string"
-
-
 def landed_log_path(dest: str) -> str:
     return f"{dest.rstrip('/')}/_landing_log"
 
