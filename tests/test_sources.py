@@ -42,3 +42,29 @@ def test_union_periods_widens_and_fills(spark):
     out = scans.union_periods([a, b], schema)
     assert out.schema == schema
     assert sorted(tuple(r) for r in out.collect()) == [(1, 1.5, None), (2, 2.5, "x"), (2, 2.5, "x")]
+
+
+def test_scan_weather_reads_nanosecond_files(spark, scratch):
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Hourly weather made up for the test, written with nanosecond timestamps as pandas does.
+    pdf = pd.DataFrame({
+        "time": pd.to_datetime(["2023-10-01T00:00", "2023-10-01T01:00", "1969-12-31T23:30"]),
+        "temperature_2m": [10.5, None, 1.0],
+        "precipitation": [0.0, 0.2, None],
+        "snowfall": [0.0, 0.0, 0.0],
+        "weathercode": pd.array([1, 2, 3], dtype="int32"),
+    })
+    table = pa.Table.from_pandas(pdf, preserve_index=False)
+    assert table.schema.field("time").type == pa.timestamp("ns")
+    pq.write_table(table, f"{scratch}/weather_2023-10-01_2023-10-02.parquet", coerce_timestamps=None, version="2.6")
+    got = scans.scan_weather(spark, f"{scratch}/weather_2023-10-01_2023-10-02.parquet", nanos=True)
+    rows = sorted(got.collect(), key=lambda r: r["weather_hour"])
+    import datetime as dt
+
+    assert [r["weather_hour"] for r in rows] == [
+        dt.datetime(1969, 12, 31, 23, 30), dt.datetime(2023, 10, 1, 0, 0), dt.datetime(2023, 10, 1, 1, 0)
+    ]
+    assert rows[2]["temp_c"] is None and rows[2]["precip_mm"] == 0.2 and rows[1]["weather_code"] == 1

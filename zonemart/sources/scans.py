@@ -6,7 +6,7 @@ job never silently builds a mart from missing input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonemart import schemas
@@ -102,9 +102,30 @@ def scan_zone_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_weather(spark: SparkSession, path: str) -> DataFrame:
-    """Landed hourly weather renamed, with no unit change and no hour truncation."""
-    w = read_table(spark, path, schemas.WEATHER_OBS_SCHEMA)
+def nanos_to_wallclock(c: str) -> Column:
+    """Nanoseconds since 1970-01-01 00:00 (wall clock) as a TIMESTAMP_NTZ, floored to the microsecond."""
+    micros = F.expr(f"({c} div 1000) - CASE WHEN {c} % 1000 < 0 THEN 1 ELSE 0 END")
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def scan_weather(spark: SparkSession, path: str, nanos: bool = False) -> DataFrame:
+    """Landed hourly weather renamed, with no unit change and no hour truncation.
+
+    nanos=True reads files whose time column was stored with nanosecond
+    precision (as pandas writes them). Spark's Parquet reader rejects such
+    columns unless the session reads them as longs, so this turns on
+    spark.sql.legacy.parquet.nanosAsLong and converts the longs back to
+    wall-clock timestamps.
+    """
+    if nanos:
+        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+        raw = spark.read.parquet(path)
+        w = raw.select(
+            nanos_to_wallclock("time").alias("time"),
+            *[F.col(f.name).cast(f.dataType) for f in schemas.WEATHER_OBS_SCHEMA.fields if f.name != "time"],
+        )
+    else:
+        w = read_table(spark, path, schemas.WEATHER_OBS_SCHEMA)
     return w.select(
         F.col("time").alias("weather_hour"),
         F.col("temperature_2m").alias("temp_c"),
