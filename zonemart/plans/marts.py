@@ -80,7 +80,11 @@ def taxi_hourly(trips: DataFrame, start: str | None = None, end: str | None = No
 
 
 def silver_tables(inputs: MartInputs, extended: bool = True) -> dict[str, DataFrame]:
-    """The silver tables: two for the basic mart, six for the extended one."""
+    """The silver tables as lazy plans: two for the basic mart, six for the extended one.
+
+    Each plan starts from the raw inputs; to write them all, use
+    mart_jobs.build_silver, which builds later tables from the written earlier ones.
+    """
     taxi = taxi_hourly(inputs.trips)
     hourly = agg.complaints_hourly(themed_complaints(inputs.complaints))
     tables = {"silver_taxi_hourly": taxi, "silver_311_hourly": hourly}
