@@ -55,17 +55,16 @@ def work_root(spark: SparkSession) -> str:
 
     Intermediate tables and job outputs of the named jobs live below it, so
     that every executor can read them and a lost executor loses nothing.
-    Only where the setting is unset (a local session) a fresh folder is made
-    and registered as the checkpoint directory.
+    Only where no checkpoint folder is set (a local session) a fresh folder is
+    made and registered with SparkContext.setCheckpointDir.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        local = tempfile.mkdtemp(prefix="zonemart-")
+        log.warning("no checkpoint folder is set; using %s", local)
+        spark.sparkContext.setCheckpointDir(local)
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="zonemart-")
-        log.warning("spark.checkpoint.dir is unset; using %s", root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
