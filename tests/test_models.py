@@ -124,3 +124,15 @@ def test_planted_signal_is_learned(spark):
     test = m.transform(split.where("split = 'test'"))
     stats = models.holdout_mae(test, "y", "pred", m.train_mean).first()
     assert stats["mae"] < 0.2 * stats["baseline_mae"]
+
+
+def test_leak_free_scores(spark, sf):
+    table = mj.zone_hour_scores_leak_free(spark, sf)
+    assert table.columns == list(mj.EXTENDED_SCORED_COLUMNS)
+    lagged = {(r["hour"], r["zone_id"]): r["lag1_borough_complaints_hour"]
+              for r in mj.mart_jobs.lag_borough_complaints_by_hour(spark, sf).collect()}
+    rows = table.select("hour", "zone_id", "lag1_borough_complaints_total").collect()
+    assert len(rows) == len(lagged)
+    assert all(lagged[(r["hour"], r["zone_id"])] == r["lag1_borough_complaints_total"] for r in rows)
+    for r in mj.leak_free_holdout_mae(spark, sf).collect():
+        assert r["n_test"] > 0 and r["mae"] <= r["baseline_mae"], r["model"]

@@ -21,7 +21,7 @@ from zonemart.ml import models
 from zonemart.ml.models import FittedModel
 from zonemart.operators import scoring
 from zonemart.operators.filters import drop_incomplete_rows
-from zonemart.plans import features, mart_jobs
+from zonemart.plans import features, mart_jobs, marts
 from zonemart.session import new_run_dir
 from zonemart.sources import sinks
 
@@ -62,8 +62,19 @@ def basic_model_rows(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     return sinks.materialize_table(rows, f"{out_dir}/basic_model_rows")
 
 
-def extended_model_inputs(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    return mart_jobs.model_inputs_table(spark, data_dir, out_dir)
+def extended_model_inputs(
+    spark: SparkSession, data_dir: str, out_dir: str, borough_lag_mode: str = "row"
+) -> DataFrame:
+    """Extended model inputs, written once below out_dir.
+
+    borough_lag_mode='hour' takes lag1_borough_complaints_total from the
+    borough's previous observed hour, so the complaints model never sees its
+    own target through the lag.
+    """
+    if borough_lag_mode == "row":
+        return mart_jobs.model_inputs_table(spark, data_dir, out_dir)
+    gold = marts.gold_extended(marts.load_inputs(spark, data_dir), borough_lag_mode=borough_lag_mode)
+    return sinks.materialize_table(features.model_inputs_extended(gold), f"{out_dir}/model_inputs_extended")
 
 
 def extended_model_rows(inputs: DataFrame, out_dir: str) -> DataFrame:
@@ -84,11 +95,13 @@ def model_set(spark: SparkSession, data_dir: str, variant: str) -> ModelSet:
             ("trips_basic", config.BASIC_TRIPS_FEATURES, "trips", "pred_trips", False),
             ("complaints_basic", config.BASIC_COMPLAINTS_FEATURES, "complaints_total", "pred_complaints", False),
         ]
-    elif variant == "extended":
-        rows = extended_model_rows(extended_model_inputs(spark, data_dir, out), out)
+    elif variant in ("extended", "extended_leak_free"):
+        mode = "hour" if variant == "extended_leak_free" else "row"
+        rows = extended_model_rows(extended_model_inputs(spark, data_dir, out, mode), out)
+        suffix = "" if mode == "row" else "_leak_free"
         specs = [
-            ("trips_extended", config.EXTENDED_TRIPS_FEATURES, "trips", "pred_trips", True),
-            ("complaints_extended", config.EXTENDED_COMPLAINTS_FEATURES, "borough_complaints_total",
+            (f"trips_extended{suffix}", config.EXTENDED_TRIPS_FEATURES, "trips", "pred_trips", True),
+            (f"complaints_extended{suffix}", config.EXTENDED_COMPLAINTS_FEATURES, "borough_complaints_total",
              "pred_complaints", True),
         ]
     else:
@@ -179,7 +192,7 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def score_batch(ms: ModelSet, rows: DataFrame) -> DataFrame:
     """Both predictions for every row; extended models read NULL features as 0 and floor at 0."""
-    fill = ms.variant == "extended"
+    fill = ms.variant.startswith("extended")
     return ms.complaints.transform(ms.trips.transform(rows, fill_zero=fill), fill_zero=fill)
 
 
@@ -236,14 +249,14 @@ EXTENDED_SCORED_COLUMNS = (
 )
 
 
-def predictions_extended(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extended train, evaluate, score, rank and label: the 33-column scored zone-hour table.
+def scored_zone_hours(spark: SparkSession, data_dir: str, variant: str) -> DataFrame:
+    """Train, evaluate, score, rank and label every extended zone-hour with the variant's models.
 
-    Logs holdout MAE, saves the models, writes importances, then scores every
-    zone-hour (NULL features read as 0, predictions floored at 0) and adds
-    demand and safety scores, risk-adjusted revenue and the cluster label.
+    Logs holdout MAE, saves the models, then scores every zone-hour (NULL
+    features read as 0, predictions floored at 0) and adds demand and safety
+    scores, risk-adjusted revenue and the cluster label.
     """
-    ms = model_set(spark, data_dir, "extended")
+    ms = model_set(spark, data_dir, variant)
     for m in (ms.trips, ms.complaints):
         stats = models.holdout_mae(_test_predictions(ms, m), m.label, m.prediction, m.train_mean).first()
         log.info("holdout MAE %s: %.4f", m.name, stats["mae"] or 0)
@@ -257,6 +270,27 @@ def predictions_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def predictions_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extended train, evaluate, score, rank and label: the 33-column scored zone-hour table."""
+    return scored_zone_hours(spark, data_dir, "extended")
+
+
+def zone_hour_scores_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 33-column scored zone-hour table from models whose borough-complaint lag is the
+    borough's previous observed hour, so no feature carries the current hour's complaints."""
+    return scored_zone_hours(spark, data_dir, "extended_leak_free")
+
+
+def leak_free_holdout_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout MAE of the two leak-free regressors next to the mean predictor's."""
+    ms = model_set(spark, data_dir, "extended_leak_free")
+    rows = []
+    for m in (ms.trips, ms.complaints):
+        r = models.holdout_mae(_test_predictions(ms, m), m.label, m.prediction, m.train_mean).first()
+        rows.append((m.name, r["n_test"], r["mae"], r["baseline_mae"]))
+    return spark.createDataFrame(rows, "model string, n_test bigint, mae double, baseline_mae double")
+
+
 def split_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chronological 80/20 split of complete extended model rows."""
     out = new_run_dir(spark, "split_chronological")
