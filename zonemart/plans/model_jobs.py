@@ -147,9 +147,12 @@ def fit_complaints_model_extended(spark: SparkSession, data_dir: str) -> DataFra
 
 def holdout_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout MAE of the four regressors next to the MAE of predicting the training mean."""
+    variants = ("basic", "extended")
+    # The variants share nothing, so their models are prepared concurrently.
+    with ThreadPoolExecutor(max_workers=len(variants)) as pool:
+        sets = list(pool.map(lambda v: model_set(spark, data_dir, v), variants))
     frames = []
-    for variant in ("basic", "extended"):
-        ms = model_set(spark, data_dir, variant)
+    for ms in sets:
         for m in (ms.trips, ms.complaints):
             scored = _test_predictions(ms, m)
             stats = models.holdout_mae(scored, m.label, m.prediction, m.train_mean)
