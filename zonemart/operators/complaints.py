@@ -61,27 +61,44 @@ def earliest_complaints(
     Order: created time, unique_key, closed_date (NULL first), source_file,
     then the remaining columns, so that ties get a reproducible rank.
 
-    Rows are counted per created minute; a running sum over that small table
-    (one row per minute of the range) gives each minute's first position, so
-    only minutes that reach into the slice are kept and each row's rank is
-    its minute's offset plus its row_number within the minute. No task ever
-    gathers more than one minute of rows, however large the cap.
+    Rows are counted per created second. A running sum over the per-minute
+    totals (one row per minute of the range, the only single-partition step)
+    plus a running sum over the at most 60 seconds of each minute gives every
+    second its first position; only seconds that reach into the slice are
+    kept, and each row's rank is its second's offset plus its row_number
+    within the second. No task ranks more than one second of rows.
     """
     ts = parse_wallclock("created_date")
     cand = records.where(matches_keywords("complaint_type", keywords) & in_range(ts, start, end))
-    cand = cand.withColumn("_ts", ts).withColumn("_minute", F.date_format("_ts", "yyyy-MM-dd HH:mm"))
+    cand = (
+        cand.withColumn("_ts", ts)
+        .withColumn("_minute", F.date_format("_ts", "yyyy-MM-dd HH:mm"))
+        .withColumn("_second", F.date_format("_ts", "yyyy-MM-dd HH:mm:ss"))
+    )
     tie_break = [c for c in schemas.COMPLAINT_RECORD_COLUMNS if c not in ("unique_key", "closed_date", "source_file")]
     keys = ["_ts", "unique_key", "closed_date", "source_file"] + tie_break
     order = [F.col(c).asc_nulls_first() for c in keys]
-    per_minute = cand.groupBy("_minute").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_minute.select(
-        F.col("_minute").alias("_m"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
-    ).where(F.col("_before") < offset + limit)
-    kept = cand.join(offsets, cand["_minute"] == offsets["_m"])
-    rank = F.col("_before") + F.row_number().over(Window.partitionBy("_minute").orderBy(*order))
+    stop = offset + limit
+
+    per_second = cand.groupBy("_minute", "_second").agg(F.count(F.lit(1)).alias("_n"))
+    within_minute = Window.partitionBy("_minute").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = per_second.select(
+        "_minute", "_second", F.coalesce(F.sum("_n").over(within_minute), F.lit(0)).alias("_in_minute")
+    )
+    per_minute = per_second.groupBy("_minute").agg(F.sum("_n").alias("_mn"))
+    before_minute = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = per_minute.select(
+        F.col("_minute").alias("_m"), F.coalesce(F.sum("_mn").over(before_minute), F.lit(0)).alias("_before_minute")
+    ).where(F.col("_before_minute") < stop)
+    offsets = (
+        seconds.join(minutes, seconds["_minute"] == minutes["_m"])
+        .select(F.col("_second").alias("_s"), (F.col("_before_minute") + F.col("_in_minute")).alias("_before"))
+        .where(F.col("_before") < stop)
+    )
+    kept = cand.join(offsets, cand["_second"] == offsets["_s"])
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy("_second").orderBy(*order))
     ranked = kept.withColumn("rank", rank.cast("bigint"))
-    return ranked.where((F.col("rank") > offset) & (F.col("rank") <= offset + limit)).select(
+    return ranked.where((F.col("rank") > offset) & (F.col("rank") <= stop)).select(
         "rank", "unique_key", "created_date", "closed_date", "complaint_type", "borough",
         "incident_zip", "source_file",
     )
