@@ -81,3 +81,12 @@ def test_quarantine_trips_holds_every_reject(spark, data_root, scratch):
     n_quarantined = spark.read.parquet(f"{scratch}/q").count()
     assert n_quarantined == sum(r["rows"] for r in report.collect())
     assert valid.count() + n_quarantined == trips.count()
+
+
+def test_keyed_table_compact_writes_current_rows(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"])
+    table.write_batch(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), 0)
+    table.write_batch(spark.createDataFrame([(2, "c")], "k int, v string"), 1)
+    table.write_batch(spark.createDataFrame([(2, "c")], "k int, v string"), 1)  # a replayed batch
+    snapshot = table.compact(f"{scratch}/snapshot")
+    assert sorted(tuple(r) for r in snapshot.collect()) == [(1, "a"), (2, "c")]
