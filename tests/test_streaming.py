@@ -93,3 +93,22 @@ def test_latest_stream_is_order_independent(spark, data_root, scratch):
 
 def test_schemas_cover_streams():
     assert "source_file" in schemas.COMPLAINT_RECORD_COLUMNS
+
+
+def test_continuous_mode_picks_up_new_files(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.01"
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    parts = _land_in_parts(spark, f"{data_dir}/complaint_records.parquet", scratch, 2)
+    _copy_in(spark, parts[0], landing, "pull0")
+    q = streams.maintain_borough_complaints(
+        spark, landing, f"{scratch}/table", f"{scratch}/ckpt", file_glob="*.parquet", once=False, interval="1 second"
+    )
+    try:
+        q.processAllAvailable()
+        _copy_in(spark, parts[1], landing, "pull1")
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = streams.read_borough_complaints(spark, f"{scratch}/table")
+    assert_same_rows(got, mart_jobs.COMPLAINTS_BOROUGH_HOURLY_SQL, data_dir)

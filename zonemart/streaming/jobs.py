@@ -52,14 +52,18 @@ def _upsert_writer(table: KeyedTable):
     return write
 
 
-def _run(query_df: DataFrame, write_fn, checkpoint: str, output_mode: str, once: bool) -> StreamingQuery:
+def _run(
+    query_df: DataFrame, write_fn, checkpoint: str, output_mode: str, once: bool, interval: str = "1 minute"
+) -> StreamingQuery:
+    """Start the query: with once, consume what has landed and stop; otherwise run one
+    micro-batch per interval until stopped."""
     use_rocksdb_state_store(query_df.sparkSession)
     writer = (
         query_df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_fn)
     )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     q = writer.start()
     if once:
         try:
@@ -92,11 +96,12 @@ def maintain_trips_hourly(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keep the hourly zone trip table up to date as trip files land."""
     stream = file_stream(spark, source_dir, schemas.TRIP_SCHEMA, file_glob, max_files_per_trigger)
     table = KeyedTable(spark, table_path, TRIP_KEYS)
-    return _run(trips_hourly_stream(stream), _upsert_writer(table), checkpoint, "update", once)
+    return _run(trips_hourly_stream(stream), _upsert_writer(table), checkpoint, "update", once, interval)
 
 
 def read_trips_hourly(spark: SparkSession, table_path: str) -> DataFrame:
@@ -127,11 +132,12 @@ def maintain_borough_complaints(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keep themed complaint totals per (hour, borough as spelled) as complaint records land."""
     stream = file_stream(spark, source_dir, schemas.COMPLAINT_RECORD_SCHEMA, file_glob, max_files_per_trigger)
     table = KeyedTable(spark, table_path, BOROUGH_KEYS)
-    return _run(borough_complaints_stream(stream), _upsert_writer(table), checkpoint, "update", once)
+    return _run(borough_complaints_stream(stream), _upsert_writer(table), checkpoint, "update", once, interval)
 
 
 def read_borough_complaints(spark: SparkSession, table_path: str) -> DataFrame:
@@ -162,11 +168,12 @@ def maintain_latest_complaints(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Merge each micro-batch's changed request numbers into the table keyed by unique_key."""
     stream = file_stream(spark, source_dir, schemas.COMPLAINT_RECORD_SCHEMA, file_glob, max_files_per_trigger)
     table = KeyedTable(spark, table_path, ("unique_key",))
-    return _run(latest_complaints_stream(stream), _upsert_writer(table), checkpoint, "update", once)
+    return _run(latest_complaints_stream(stream), _upsert_writer(table), checkpoint, "update", once, interval)
 
 
 def read_latest_complaints(spark: SparkSession, table_path: str) -> DataFrame:
@@ -193,10 +200,11 @@ def maintain_weather_payloads(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Validate and flatten weather payloads as they land; rejected payloads go to the quarantine."""
     stream = file_stream(spark, source_dir, schemas.WEATHER_PAYLOAD_SCHEMA, file_glob, max_files_per_trigger)
-    return _run(stream, _payload_writer(observations, quarantine), checkpoint, "append", once)
+    return _run(stream, _payload_writer(observations, quarantine), checkpoint, "append", once, interval)
 
 
 def read_observations(spark: SparkSession, observations: str) -> DataFrame:
