@@ -68,3 +68,34 @@ def test_scan_weather_reads_nanosecond_files(spark, scratch):
         dt.datetime(1969, 12, 31, 23, 30), dt.datetime(2023, 10, 1, 0, 0), dt.datetime(2023, 10, 1, 1, 0)
     ]
     assert rows[2]["temp_c"] is None and rows[2]["precip_mm"] == 0.2 and rows[1]["weather_code"] == 1
+
+
+def test_export_csv_text_format(spark, scratch):
+    import datetime as dt
+    import glob
+
+    from zonemart.sources import sinks
+
+    # Values made up for the test: a comma, a quote, an empty string and a NULL.
+    df = spark.createDataFrame(
+        [(dt.datetime(2023, 10, 1, 22, 0), 'Zone, "North"', None, 1.5, "")],
+        "hour timestamp_ntz, zone_name string, borough string, revenue double, note string",
+    )
+    sinks.export_csv(df, f"{scratch}/out")
+    data = []
+    for f in sorted(glob.glob(f"{scratch}/out/part-*.csv")):
+        lines = open(f).read().splitlines()
+        assert lines[0] == "hour,zone_name,borough,revenue,note"
+        data += lines[1:]
+    assert data == ['2023-10-01 22:00:00,"Zone, ""North""",,1.5,""']
+    back = sinks.read_csv(spark, f"{scratch}/out", df.schema).first()
+    assert back["zone_name"] == 'Zone, "North"' and back["borough"] is None
+    assert back["hour"] == dt.datetime(2023, 10, 1, 22, 0) and back["revenue"] == 1.5
+
+
+def test_scan_zone_lookup_csv(spark, scratch):
+    # A zone lookup made up for the test.
+    with open(f"{scratch}/zones.csv", "w") as f:
+        f.write('"LocationID","Borough","Zone","service_zone"\n1,"Northgate","Quarry Wharf",\n265,,"Outside",\n')
+    rows = sorted(tuple(r) for r in scans.scan_zone_lookup_csv(spark, f"{scratch}/zones.csv").collect())
+    assert rows == [(1, "Northgate", "Quarry Wharf", None), (265, None, "Outside", None)]

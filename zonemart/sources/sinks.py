@@ -62,5 +62,11 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+CSV_READ_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read an export back with the given schema. Empty fields read as NULL; Spark's CSV
+    reader cannot tell a quoted empty string from a missing value, so an empty string
+    does not round-trip (the marts hold none)."""
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
