@@ -1,0 +1 @@
+"""MLlib gradient-boosted regressors with their splits, evaluation and persistence."""
