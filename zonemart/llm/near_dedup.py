@@ -134,13 +134,16 @@ def _families(nodes: DataFrame) -> DataFrame:
 
 
 def _links(docs: DataFrame, families: DataFrame) -> DataFrame:
-    """Confirmed links (a, b) within families; every two blocks of a family meet in one group."""
+    """Confirmed links (a, b) within families; every two blocks of a family meet in one group.
+
+    The list of family members grows with the documents, so it is merged, not broadcast.
+    """
 
     def sets(texts: pa.Array) -> list[list]:
         return [[shingle_set(text).tobytes() for text in text_bytes(texts)]]
 
     members = map_texts(
-        docs.select("doc_id", "text").join(families, F.col("doc_id") == F.col("node")),
+        docs.select("doc_id", "text").join(families.hint("merge"), F.col("doc_id") == F.col("node")),
         "shingles binary",
         sets,
         keep=("node", "family", "n_blocks"),
