@@ -62,7 +62,11 @@ def _sort_key(row):
 
 def assert_same_rows(spark_df, sql: str, data_dir: str, ordered: bool = False, tolerances=None) -> int:
     """The Spark DataFrame and the SQL give the same multiset of rows (floats compared with tolerance)."""
-    expected = duckdb_rows(sql, data_dir)
+    return assert_equals(spark_df, duckdb_rows(sql, data_dir), ordered, tolerances)
+
+
+def assert_equals(spark_df, expected: pd.DataFrame, ordered: bool = False, tolerances=None) -> int:
+    """The Spark DataFrame holds the rows of expected, in any order unless ordered."""
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     cols = list(got.columns)

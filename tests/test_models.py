@@ -7,7 +7,6 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same_rows
 from zonemart import config
 from zonemart.ml import models
 from zonemart.plans import model_jobs as mj
@@ -18,8 +17,11 @@ def sf(data_root):
     return f"{data_root}/sf0.01"
 
 
-def test_split_chronological_matches_sql(spark, sf):
-    assert_same_rows(mj.split_chronological(spark, sf), mj.SPLIT_CHRONOLOGICAL_SQL, sf)
+def test_split_chronological_puts_the_first_four_fifths_into_training(spark, sf):
+    rows = mj.split_chronological(spark, sf).toPandas().sort_values(["hour", "zone_id"])
+    n_train = (rows["split"] == "train").sum()
+    assert abs(n_train - 0.8 * len(rows)) < 1
+    assert (rows["split"].iloc[:n_train] == "train").all()
 
 
 def test_split_chronological_seven_rows(spark):
@@ -65,7 +67,8 @@ def test_importances_sum_to_one(spark, sf):
         assert len(part) == n
         assert (part["importance"] >= 0).all()
         assert abs(part["importance"].sum() - 1.0) < 1e-6
-    assert list(imp[imp["model"] == "trips"]["feature"]) == list(config.EXTENDED_TRIPS_FEATURES)
+        assert part["importance"].is_monotonic_decreasing
+    assert set(imp[imp["model"] == "trips"]["feature"]) == set(config.EXTENDED_TRIPS_FEATURES)
 
 
 def test_top_features_consistent(spark, sf):

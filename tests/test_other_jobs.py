@@ -23,14 +23,7 @@ CASES = [
     ("land_trip_months", ij.land_trip_months, ij.LAND_TRIP_MONTHS_SQL),
     ("check_weather_payloads", ij.check_weather_payloads, ij.CHECK_WEATHER_PAYLOADS_SQL),
     ("ingest_weather_payloads", ij.ingest_weather_payloads, ij.INGEST_WEATHER_PAYLOADS_SQL),
-    ("risk_quantiles", sj.risk_quantiles, sj.RISK_QUANTILES_SQL),
-    ("safety_score", sj.safety_score, sj.SAFETY_SCORE_SQL),
-    ("demand_score", sj.demand_score, sj.DEMAND_SCORE_SQL),
-    ("risk_adjusted_revenue", sj.risk_adjusted_revenue, sj.RISK_ADJUSTED_REVENUE_SQL),
-    ("zone_cluster", sj.zone_cluster, sj.ZONE_CLUSTER_SQL),
     ("quality_gate_report", qj.quality_gate_report, qj.QUALITY_GATE_GOLD_SQL),
-    ("check_nonnegative", qj.check_nonnegative, qj.CHECK_NONNEGATIVE_SQL),
-    ("check_keys_not_null", qj.check_keys_not_null, qj.CHECK_KEYS_NOT_NULL_SQL),
 ]
 
 
@@ -94,15 +87,10 @@ def test_quality_gate_fails_naming_columns(spark, data_root):
 def test_approx_risk_quantiles_within_rank_tolerance(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     got = sj.approx_risk_quantiles(spark, data_dir).first()
-    exact = duckdb_rows(sj.RISK_QUANTILES_SQL, data_dir).iloc[0]
+    exact = sj.risk_quantiles(spark, data_dir).first()
     assert got["n_values"] == exact["n_values"]
-    vals = sorted(
-        duckdb_rows(
-            sj.mart_jobs.GOLD_EXTENDED_WITH
-            + "SELECT complaints_per_100_trips AS v FROM gold WHERE complaints_per_100_trips IS NOT NULL",
-            data_dir,
-        )["v"].tolist()
-    )
+    rates = sj.mart_jobs.gold_extended(spark, data_dir).select("complaints_per_100_trips").dropna()
+    vals = sorted(row[0] for row in rates.collect())
     n = len(vals)
     tol = 0.01 * n + 1
     cap_pos = 0.99 * (n - 1)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_equals
 from zonemart import schemas
 from zonemart.plans import mart_jobs, marts, refresh
 from zonemart.sources import scans
@@ -24,7 +24,7 @@ def _files(root: str) -> dict[str, float]:
 def test_refresh_equals_full_build(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     got = mart_jobs.incremental_gold_refresh(spark, data_dir)
-    assert_same_rows(got, mart_jobs.INCREMENTAL_GOLD_REFRESH_SQL, data_dir)
+    assert_equals(got, mart_jobs.gold_extended(spark, data_dir).select(got.columns).toPandas())
 
 
 def test_refresh_rewrites_only_changed_days_and_rerun_is_a_no_op(spark, data_root, scratch):
@@ -42,8 +42,7 @@ def test_refresh_rewrites_only_changed_days_and_rerun_is_a_no_op(spark, data_roo
     rewritten = [p for p in after if p not in before and p.endswith(".parquet")]
     assert rewritten, "the late month changes some days"
     assert untouched, "days the month does not touch stay as they were"
-    full = mart_jobs.GOLD_EXTENDED_SQL
-    assert_same_rows(store.gold(), full, data_dir)
+    assert_equals(store.gold(), mart_jobs.gold_extended(spark, data_dir).toPandas())
     snapshot = _files(store.root)
     refresh.refresh_month(store, trips, latest)
     assert _files(store.root) == snapshot

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -57,7 +58,8 @@ def test_page_ingestion_rerun_replaces_the_range(spark, data_root, scratch):
     kept = complaint_pages.ingest_pages(pages, dest, quarantine).count()
     complaint_pages.ingest_pages(pages, dest, quarantine)
     assert spark.read.parquet(dest).count() == kept
-    months = {n for n in os.listdir(dest) if n.startswith("created_month=")}
+    (of_range,) = glob.glob(f"{dest}/range_start=*/range_end=*")
+    months = {n for n in os.listdir(of_range) if n.startswith("created_month=")}
     assert months <= {"created_month=2023-10", "created_month=2023-11", "created_month=2023-12"}
 
 
@@ -90,3 +92,26 @@ def test_keyed_table_compact_writes_current_rows(spark, scratch):
     table.write_batch(spark.createDataFrame([(2, "c")], "k int, v string"), 1)  # a replayed batch
     snapshot = table.compact(f"{scratch}/snapshot")
     assert sorted(tuple(r) for r in snapshot.collect()) == [(1, "a"), (2, "c")]
+
+
+def test_ranges_of_one_month_do_not_replace_each_other(spark, data_root, scratch):
+    pages = scans.read_table(spark, f"{data_root}/sf0.01/complaint_pages.parquet", schemas.COMPLAINT_PAGE_SCHEMA)
+    dest, quarantine = f"{scratch}/complaints", f"{scratch}/quarantine"
+    for start, end in [("2023-10-01", "2023-10-15"), ("2023-10-15", "2023-11-01"), ("2023-10-15", "2023-11-01")]:
+        complaint_pages.ingest_pages(pages, dest, quarantine, start, end)
+    whole = complaint_pages.themed_page_records(pages, "2023-10-01", "2023-11-01").count()
+    assert spark.read.parquet(dest).count() == whole
+    assert spark.read.parquet(quarantine).count() == 2 * complaint_pages.quarantined_pages(pages).count()
+
+
+def test_strict_page_bodies(spark):
+    """Made-up page bodies; only whole arrays of objects count."""
+    bodies = ['[{"unique_key":"1"}]', "[]", '[{"unique_key":"1"}] junk', "[null]", '{"unique_key":"1"}', "[{"]
+    pages = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r.valid for r in complaint_pages.parse_pages(pages).collect()] == [True, True, False, False, False, False]
+
+
+def test_a_lone_absent_month_fails(spark, data_root, scratch):
+    trips = scans.read_table(spark, f"{data_root}/sf0.001/trip_records.parquet", schemas.TRIP_RECORD_SCHEMA)
+    row = landing.land_trip_months(spark, trips, scratch, ["2031-03"]).first()
+    assert (row.status, row.rows_landed) == ("failed", 0)

@@ -112,3 +112,15 @@ def test_continuous_mode_picks_up_new_files(spark, data_root, scratch):
         q.stop()
     got = streams.read_borough_complaints(spark, f"{scratch}/table")
     assert_same_rows(got, mart_jobs.COMPLAINTS_BOROUGH_HOURLY_SQL, data_dir)
+
+
+def test_tables_stored_as_folders(spark, data_root, scratch):
+    single = f"{data_root}/sf0.001"
+    for name, job in (
+        ("trip_records", stream_jobs.stream_trips_hourly),
+        ("complaint_records", stream_jobs.stream_borough_complaints),
+        ("complaint_records", stream_jobs.stream_complaints_latest),
+        ("weather_payloads", stream_jobs.stream_weather_payloads),
+    ):
+        spark.read.parquet(f"{single}/{name}.parquet").repartition(3).write.mode("overwrite").parquet(f"{scratch}/{name}.parquet")
+        assert job(spark, scratch).count() == job(spark, single).count() > 0

@@ -14,9 +14,9 @@ from zonemart.functions.time import parse_wallclock_strict
 from zonemart.functions.values import matches_keywords
 from zonemart.operators.filters import filter_valid_trips
 
-# Groups whose sketch estimate is below this are recounted exactly, so small
-# counts (the ones where a sketch's relative error shows) are exact.
-EXACT_BELOW = 1_000
+# A theta sketch keeps up to 2 ** this many hashes: counts below that are exact, larger
+# ones within about 1%.
+SKETCH_BITS = 14
 
 
 def approx_zone_amount_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -33,45 +33,19 @@ def approx_zone_amount_quantiles(trips: DataFrame, accuracy: int = 10_000) -> Da
 
 
 def distinct_complaints_per_day(
-    records: DataFrame, rsd: float = 0.01, keywords=config.COMPLAINT_KEYWORDS
+    records: DataFrame, sketch_bits: int = SKETCH_BITS, keywords=config.COMPLAINT_KEYWORDS
 ) -> DataFrame:
     """Themed complaint rows per (created day, borough as spelled) with distinct request numbers.
 
-    distinct_keys comes from a HyperLogLog++ sketch (relative standard error
-    rsd); groups whose estimate is below EXACT_BELOW are recounted exactly
-    from their (day, borough, key) triples, so small counts are exact.
+    distinct_keys comes from one theta sketch per group, which is exact while
+    the group has fewer than 2 ** sketch_bits request numbers.
     """
     themed = records.where(matches_keywords("complaint_type", keywords)).select(
         F.to_date(parse_wallclock_strict("created_date", "created_date")).alias("created_day"),
         "borough",
         "unique_key",
     )
-    sketch = themed.groupBy("created_day", "borough").agg(
-        F.count(F.lit(1)).alias("complaint_rows"),
-        F.approx_count_distinct("unique_key", rsd).alias("estimate"),
-    )
-    small = sketch.where(F.col("estimate") < EXACT_BELOW).select(
-        F.col("created_day").alias("s_day"), F.col("borough").alias("s_borough")
-    )
-    in_small = themed.join(
-        small,
-        (themed["created_day"].eqNullSafe(small["s_day"])) & themed["borough"].eqNullSafe(small["s_borough"]),
-        "left_semi",
-    )
-    exact = (
-        in_small.select("created_day", "borough", "unique_key")
-        .distinct()
-        .groupBy(F.col("created_day").alias("e_day"), F.col("borough").alias("e_borough"))
-        .agg(F.count("unique_key").alias("exact"))
-    )
-    joined = sketch.join(
-        exact,
-        sketch["created_day"].eqNullSafe(exact["e_day"]) & sketch["borough"].eqNullSafe(exact["e_borough"]),
-        "left",
-    )
-    return joined.select(
-        "created_day",
-        "borough",
-        F.col("complaint_rows").cast("bigint").alias("complaint_rows"),
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("distinct_keys"),
+    return themed.groupBy("created_day", "borough").agg(
+        F.count(F.lit(1)).cast("bigint").alias("complaint_rows"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("unique_key", sketch_bits)).cast("bigint").alias("distinct_keys"),
     )

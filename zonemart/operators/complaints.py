@@ -72,8 +72,8 @@ def earliest_complaints(
     cand = records.where(matches_keywords("complaint_type", keywords) & in_range(ts, start, end))
     cand = (
         cand.withColumn("_ts", ts)
-        .withColumn("_minute", F.date_format("_ts", "yyyy-MM-dd HH:mm"))
-        .withColumn("_second", F.date_format("_ts", "yyyy-MM-dd HH:mm:ss"))
+        .withColumn("_minute", F.substring(F.col("_ts").cast("string"), 1, 16))
+        .withColumn("_second", F.substring(F.col("_ts").cast("string"), 1, 19))
     )
     tie_break = [c for c in schemas.COMPLAINT_RECORD_COLUMNS if c not in ("unique_key", "closed_date", "source_file")]
     keys = ["_ts", "unique_key", "closed_date", "source_file"] + tie_break

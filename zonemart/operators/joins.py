@@ -6,20 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonemart.functions.values import flag_at_least
-from zonemart.session import bounded_broadcast
-
-# A zone lookup has a few hundred rows; it is broadcast only below this bound.
-MAX_BROADCAST_ZONES = 100_000
 
 
 def enrich_zones(trips_hourly: DataFrame, zones: DataFrame) -> DataFrame:
     """Add borough, zone name and service zone by zone_id; unknown and NULL zones stay with NULLs."""
-    z = bounded_broadcast(
-        zones.select(
-            F.col("zone_id").alias("lookup_zone_id"), "borough", "zone_name", "service_zone"
-        ),
-        MAX_BROADCAST_ZONES,
-    )
+    z = zones.select(F.col("zone_id").alias("lookup_zone_id"), "borough", "zone_name", "service_zone")
     joined = trips_hourly.join(z, trips_hourly["zone_id"] == z["lookup_zone_id"], "left")
     return joined.select(
         "pickup_hour", "zone_id", "borough", "zone_name", "service_zone",

@@ -52,7 +52,16 @@ class ModelSet:
     run_dir: str
 
 
-_FITTED: dict[tuple[str, str, str], ModelSet] = {}
+_FITTED: dict[tuple, ModelSet] = {}
+
+MODEL_TABLES = ("trip_records", "complaint_records", "zone_lookup", "weather_obs")
+
+
+def _input_state(spark: SparkSession, data_dir: str) -> tuple[int, int]:
+    """Changes whenever a file of the models' input tables is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    listed = files.load([f"{data_dir}/{name}.parquet" for name in MODEL_TABLES])
+    return tuple(listed.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 def basic_model_rows(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -85,7 +94,7 @@ def extended_model_rows(inputs: DataFrame, out_dir: str) -> DataFrame:
 
 def model_set(spark: SparkSession, data_dir: str, variant: str) -> ModelSet:
     """The variant's split rows and fitted models, fitted on first use."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), variant)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), variant, _input_state(spark, data_dir))
     if key in _FITTED:
         return _FITTED[key]
     out = new_run_dir(spark, f"models_{variant}")
@@ -182,7 +191,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
             imp.where(F.col("model") == name).orderBy(F.desc("importance"), "feature").select("feature", "importance"),
             f"{ms.run_dir}/feature_importances_{name}",
         )
-    return imp
+    return imp.orderBy("model", F.desc("importance"), "feature")
 
 
 def top_features(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -306,12 +315,3 @@ def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded random 80/20 split of complete basic model rows."""
     gold = drop_incomplete_rows(mart_jobs.gold_basic_table(spark, data_dir), BASIC_COMPLETE)
     return models.split_random(gold).select("hour", "zone_id", "split")
-
-
-SPLIT_CHRONOLOGICAL_SQL = mart_jobs.GOLD_EXTENDED_WITH + """, c AS (
-  SELECT hour, zone_id FROM gold
-  WHERE lag1_trips IS NOT NULL AND lag1_borough_complaints_total IS NOT NULL AND zone_id IS NOT NULL
-    AND trips IS NOT NULL AND avg_trip_distance IS NOT NULL AND avg_total_amount IS NOT NULL
-    AND revenue IS NOT NULL AND borough_complaints_total IS NOT NULL
-), r AS (SELECT *, row_number() OVER (ORDER BY hour, zone_id) AS pos, count(*) OVER () AS n FROM c)
-SELECT hour, zone_id, CASE WHEN pos <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM r"""

@@ -39,27 +39,11 @@ def quality_gate_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-CHECK_NONNEGATIVE_SQL = mart_jobs.GOLD_EXTENDED_WITH + """
-SELECT 'trips' AS column_name, CAST(min(trips) AS DOUBLE) AS min_value,
-  CAST(count_if(trips < 0) AS BIGINT) AS negative_rows, COALESCE(min(trips) >= 0, false) AS passed FROM gold
-UNION ALL SELECT 'revenue', min(revenue), count_if(revenue < 0), COALESCE(min(revenue) >= 0, false) FROM gold
-UNION ALL SELECT 'borough_complaints_total', min(borough_complaints_total), count_if(borough_complaints_total < 0),
-  COALESCE(min(borough_complaints_total) >= 0, false) FROM gold
-UNION ALL SELECT 'borough_trips_total', min(borough_trips_total), count_if(borough_trips_total < 0),
-  COALESCE(min(borough_trips_total) >= 0, false) FROM gold"""
-
-
 def check_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-negativity of the extended mart's measures, one row per column."""
     return quality.check_nonnegative(mart_jobs.gold_extended_table(spark, data_dir), EXTENDED_MEASURES)
 
 
-CHECK_KEYS_NOT_NULL_SQL = mart_jobs.GOLD_EXTENDED_WITH + """
-SELECT 'hour' AS column_name, CAST(count_if(hour IS NULL) AS BIGINT) AS null_rows,
-  count_if(hour IS NULL) = 0 AS passed FROM gold
-UNION ALL SELECT 'zone_id', count_if(zone_id IS NULL), count_if(zone_id IS NULL) = 0 FROM gold"""
-
-
 def check_keys_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key completeness of the extended mart, one row per key column."""
     return quality.check_keys_not_null(mart_jobs.gold_extended_table(spark, data_dir), EXTENDED_KEYS)

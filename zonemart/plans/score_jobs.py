@@ -19,15 +19,6 @@ def _gold(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     return sinks.materialize_table(mart_jobs.gold_extended_table(spark, data_dir), f"{out}/gold")
 
 
-RATES_CTE = """rates AS (SELECT complaints_per_100_trips AS v FROM gold WHERE complaints_per_100_trips IS NOT NULL),
-c1 AS (SELECT count(*) AS n, quantile_cont(v, 0.99) AS cap FROM rates),
-capped AS (SELECT CASE WHEN v > c1.cap THEN c1.cap ELSE v END AS v FROM rates, c1),
-c2 AS (SELECT quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.66) AS risk_threshold FROM capped)"""
-
-RISK_QUANTILES_SQL = mart_jobs.GOLD_EXTENDED_WITH + ", " + RATES_CTE + """
-SELECT CAST(c1.n AS BIGINT) AS n_values, c1.cap, c2.median, c2.risk_threshold FROM c1, c2"""
-
-
 def risk_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact cap, median and risk threshold of the complaint rate across the extended mart."""
     return scoring.risk_quantiles_frame(_gold(spark, data_dir, "risk_quantiles"))
@@ -38,50 +29,6 @@ def approx_risk_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.risk_quantiles_frame(_gold(spark, data_dir, "approx_risk_quantiles"), approximate=True)
 
 
-SCORES_CTE = RATES_CTE + """,
-scored AS (
-  SELECT g.*, CAST(hour(g.hour) AS INTEGER) AS hour_of_day,
-    COALESCE(CASE WHEN g.complaints_per_100_trips > c1.cap THEN c1.cap ELSE g.complaints_per_100_trips END,
-             c2.median) AS rate_for_rank,
-    GREATEST(COALESCE(g.lag1_trips, 0) + g.avg_trip_distance / 4 - 1, 0) AS pred_trips,
-    c2.risk_threshold AS risk_threshold
-  FROM gold g, c1, c2
-),
-ranked AS (
-  SELECT *,
-    CASE WHEN borough IS NOT NULL THEN
-      ((rank() OVER (PARTITION BY borough, hour_of_day ORDER BY pred_trips))
-       + count(*) OVER (PARTITION BY borough, hour_of_day ORDER BY pred_trips
-                        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) / 2.0
-      / count(*) OVER (PARTITION BY borough, hour_of_day) END AS demand_score,
-    CASE WHEN borough IS NOT NULL THEN 1.0 -
-      ((rank() OVER (PARTITION BY borough, hour_of_day ORDER BY rate_for_rank))
-       + count(*) OVER (PARTITION BY borough, hour_of_day ORDER BY rate_for_rank
-                        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) / 2.0
-      / count(*) OVER (PARTITION BY borough, hour_of_day) END AS safety_score
-  FROM scored
-)"""
-
-SAFETY_SCORE_SQL = mart_jobs.GOLD_EXTENDED_WITH + ", " + SCORES_CTE + """
-SELECT hour, zone_id, borough, hour_of_day, rate_for_rank, safety_score FROM ranked"""
-
-DEMAND_SCORE_SQL = mart_jobs.GOLD_EXTENDED_WITH + ", " + SCORES_CTE + """
-SELECT hour, zone_id, pred_trips, demand_score FROM ranked"""
-
-RISK_ADJUSTED_REVENUE_SQL = mart_jobs.GOLD_EXTENDED_WITH + ", " + SCORES_CTE + """
-SELECT hour, zone_id, CASE WHEN revenue < 0 THEN 0.0 ELSE revenue END * safety_score AS risk_adjusted_revenue
-FROM ranked"""
-
-ZONE_CLUSTER_SQL = mart_jobs.GOLD_EXTENDED_WITH + ", " + SCORES_CTE + """
-SELECT hour, zone_id,
-  CASE WHEN COALESCE(demand_score >= 0.66, false) THEN
-         CASE WHEN COALESCE(rate_for_rank >= risk_threshold, false) THEN 'High Demand, High Risk'
-              ELSE 'High Demand, Low Risk' END
-       ELSE CASE WHEN COALESCE(rate_for_rank >= risk_threshold, false) THEN 'Low Demand, High Risk'
-              ELSE 'Low Demand, Low Risk' END END AS zone_cluster
-FROM ranked"""
-
-
 def scored_stand_in(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """Every extended zone-hour scored on the stand-in prediction."""
     gold = _gold(spark, data_dir, job)
@@ -123,4 +70,3 @@ def approx_zone_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     """Approximate median and 90th percentile of valid trip amounts per pickup zone."""
     trips = scans.read_trips(spark, scans.table_path(data_dir, "trip_records"))
     return _approx_zone_quantiles(trips)
-

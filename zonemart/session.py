@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder, bounded broadcasts and recommended settings."""
+"""Session helpers: the shared work folder and recommended settings."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 log = logging.getLogger("zonemart")
 
@@ -59,6 +58,8 @@ def work_root(spark: SparkSession) -> str:
     made and registered with SparkContext.setCheckpointDir.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         local = tempfile.mkdtemp(prefix="zonemart-")
         log.warning("no checkpoint folder is set; using %s", local)
@@ -74,19 +75,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/zonemart/{job}/{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast df only when it holds at most max_rows rows.
-
-    The count reads at most max_rows + 1 rows. Beyond the bound the frame is
-    returned unchanged and the join falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    log.info("not broadcasting: more than %d rows", max_rows)
-    return df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise df in the shared checkpoint folder (reliable checkpoint)."""
     work_root(df.sparkSession)

@@ -25,9 +25,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     cut-off or non-array bodies give valid = false and records NULL.
     """
     parsed = F.from_json(F.col("body"), PAGE_ARRAY_SCHEMA, {"mode": "PERMISSIVE"})
-    is_array = F.json_array_length(F.col("body")).isNotNull()
+    is_array = F.json_array_length(F.col("body")).isNotNull() & F.col("body").rlike(r"\]\s*\z")
+    no_null = ~F.exists("records", lambda record: record.isNull())
     return pages.withColumn("records", F.when(is_array, parsed)).withColumn(
-        "valid", is_array & F.col("records").isNotNull()
+        "valid", is_array & F.col("records").isNotNull() & F.coalesce(no_null, F.lit(False))
     )
 
 
@@ -79,19 +80,18 @@ def ingest_pages(
     start: str = config.MART_START,
     end: str = config.MART_END,
 ) -> DataFrame:
-    """Land the themed records of a date range, partitioned by created month, and quarantine bad pages.
+    """Land the themed records of a date range and quarantine unreadable pages.
 
-    Rerunning a range replaces that range's month partitions; an empty result
-    writes nothing. Returns the kept records.
+    Every range has a folder of its own in dest and in quarantine, so a rerun
+    replaces exactly its own output and no other range's. Records are
+    partitioned by created month inside it. Returns the landed records.
     """
+    part = f"range_start={start}/range_end={end}"
     kept = themed_page_records(pages, start, end)
-    bad = quarantined_pages(pages)
-    if not bad.isEmpty():
-        sinks.append_table(bad.withColumn("range_start", F.lit(start)), quarantine)
     with_month = kept.withColumn("created_month", F.substring("created_date", 1, 7))
-    if not with_month.isEmpty():
-        sinks.replace_partitions(with_month, dest, ["created_month"])
-    return kept
+    sinks.replace_folder(quarantined_pages(pages), f"{quarantine}/{part}")
+    sinks.replace_folder(with_month, f"{dest}/{part}", ["created_month"])
+    return pages.sparkSession.read.schema(with_month.schema).parquet(f"{dest}/{part}").select(*kept.columns)
 
 
 def union_complaint_sources(records: DataFrame, pages: DataFrame) -> DataFrame:

@@ -61,12 +61,7 @@ def land_trip_months(
         rows = trips.where(F.col("source_month").isin(to_land))
         data_path = f"{dest.rstrip('/')}/trips"
         sinks.replace_partitions(rows, data_path, ["source_month"])
-        counts = (
-            spark.read.parquet(data_path)
-            .where(F.col("source_month").isin(to_land))
-            .groupBy("source_month")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
+        counts = rows.groupBy("source_month").agg(F.count(F.lit(1)).alias("n"))
     else:
         counts = spark.createDataFrame([], "source_month string, n bigint")
     attempted = F.col("source_month").isin(to_land) if to_land else F.lit(False)
