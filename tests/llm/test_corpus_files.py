@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.odd_rows import SCHEMA, documents
 from zonemart.llm import token_grammar
-from zonemart.llm.token_grammar import compress_ids, encode_corpus
+from zonemart.llm.token_grammar import TextEncoder, compress_ids, encode_corpus
 from zonemart.llm.warc import archive_pages, parse_record, read_archive, warc_record, write_archives
 
 
@@ -93,6 +93,16 @@ def test_token_ids_round_trip(spark, shard_ids, monkeypatch):
         start += len(ids)
 
 
+def test_words_encode_as_whole_texts_do():
+    # Random characters, made up for the test: marks, jamo, Devanagari, symbols and spaces.
+    ranges = [(32, 127), (0xA0, 0x370), (0x900, 0x980), (0x1100, 0x1200), (0x1E00, 0x2100)]
+    letters = [chr(c) for r in ranges for c in range(*r)] + [" "] * 500
+    texts = ["", " ", *("".join(np.random.default_rng(i).choice(letters, 60)) for i in range(500))]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    assert TextEncoder(tokenizer, True).encode(texts) == TextEncoder(tokenizer, False).encode(texts)
+
+
 def test_no_documents(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert encode_corpus(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0

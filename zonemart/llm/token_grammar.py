@@ -12,6 +12,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,12 @@ SHARD_IDS = 2_000_000
 # A pair becomes a rule when it occurs this often; a rule takes as much room as four ids.
 MIN_PAIRS = 8
 ROUNDS = 10
+# Pairs are counted in 2 ** SLOT_BITS hash slots first.
+SLOT_BITS = 20
 # Words whose ids a Python worker remembers.
-WORD_CACHE = 300_000
+WORD_CACHE = 800_000
+# Texts whose new words are encoded together.
+TEXTS_AT_ONCE = 50
 
 SHARDS = "part int, shard int, path string, n_ids bigint, n_documents bigint"
 DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
@@ -75,31 +80,40 @@ class Grammar:
         return part[start - starts[low] : stop - starts[low]]
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
 def compress_ids(ids: np.ndarray, vocabulary: int) -> Grammar:
     """Replace frequent neighbouring pairs by new symbols until none is frequent or ROUNDS are done.
 
     A round counts all pairs and makes a rule of every frequent one. Where chosen pairs
-    overlap, every second one of the chain is replaced.
+    overlap, every second one of the chain is replaced. Where frequent pairs share a hash slot,
+    one of them is replaced and the others wait for the next round.
     """
     symbols = ids.astype(np.uint32)
     first_rule = max(vocabulary, int(ids.max()) + 1 if len(ids) else 0)
     rules, lengths = np.empty((0, 2), np.uint32), np.empty(0, np.int64)
     for _ in range(ROUNDS):
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        slots = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
-        maybe = np.flatnonzero(np.bincount(slots.astype(np.int64), minlength=1 << 20)[slots] >= MIN_PAIRS)
-        found, which, counts = np.unique(pairs[maybe], return_inverse=True, return_counts=True)
-        room = (1 << 8 * SYMBOL_BYTES) - first_rule - len(rules)
-        frequent = counts >= MIN_PAIRS
-        if not frequent.any() or frequent.sum() > room:
+        slots = _slots(pairs)
+        maybe = np.flatnonzero(np.bincount(slots, minlength=1 << SLOT_BITS)[slots] >= MIN_PAIRS)
+        pairs, slots = pairs[maybe], slots[maybe]
+        ordered = np.sort(pairs)
+        first = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+        found = ordered[first[np.diff(first, append=len(ordered)) >= MIN_PAIRS]]
+        if not len(found) or len(found) > (1 << 8 * SYMBOL_BYTES) - first_rule - len(rules):
             break
-        number = np.cumsum(frequent) - 1 + first_rule + len(rules)
-        at, new = maybe[frequent[which]], number[which[frequent[which]]]
+        rule_of_slot = np.zeros(1 << SLOT_BITS, np.int64)
+        rule_of_slot[_slots(found)] = np.arange(len(found))
+        rule = rule_of_slot[slots]
+        hit = found[rule] == pairs
+        at, new = maybe[hit], rule[hit] + first_rule + len(rules)
         fresh = np.concatenate(([True], np.diff(at) > 1))
         chain_start = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
         chosen = (np.arange(len(at)) - chain_start) % 2 == 0
         at, new = at[chosen], new[chosen]
-        added = np.column_stack([found[frequent] >> np.uint64(32), found[frequent] & np.uint64(0xFFFFFFFF)]).astype(np.uint32)
+        added = np.column_stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)]).astype(np.uint32)
         width = np.concatenate([np.ones(first_rule, np.int64), lengths])
         lengths = np.concatenate([lengths, width[added[:, 0]] + width[added[:, 1]]])
         rules = np.concatenate([rules, added])
@@ -151,20 +165,25 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.by_word, self.known = by_word, {}
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode the words as one text and cut its ids where the words end."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+        cuts = [0, *(4 * np.searchsorted(starts, np.cumsum([len(w) + 1 for w in words]))).tolist()]
+        return [ids[a:b] for a, b in pairwise(cuts)]
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
-            return self._encoded([text])[0]
-        words = text.replace("\n", " ").split(" ")
-        new = list(set(words).difference(self.known))
+            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            return [np.array(e.ids, "<u4").tobytes() for e in found]
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > WORD_CACHE:
+            self.known = {}
+        new = list(set().union(*split).difference(self.known))
         if new:
-            if len(self.known) > WORD_CACHE:
-                self.known, new = {}, list(set(words))
-            self.known.update(zip(new, self._encoded(new), strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+            self.known.update(zip(new, self._encode_words(new), strict=True))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 # The encoder of this Python worker, by tokenizer and mode.
@@ -197,13 +216,16 @@ def write_token_shards(docs: DataFrame, tokenizer_json: str, end_id: int, folder
             return pa.RecordBatch.from_pylist([row], schema=_SHARDS_SCHEMA)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                parts.append(encoder.encode(text.as_py() or "") + end)
-                doc_ids.append(doc_id)
-                size += len(parts[-1]) // 4
-                if size >= SHARD_IDS:
-                    yield flush()
-                    shard, parts, doc_ids, size = shard + 1, [], [], 0
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                encoded = encoder.encode([text or "" for text in some.column("text").to_pylist()])
+                for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoded, strict=True):
+                    parts.append(ids + end)
+                    doc_ids.append(doc_id)
+                    size += len(parts[-1]) // 4
+                    if size >= SHARD_IDS:
+                        yield flush()
+                        shard, parts, doc_ids, size = shard + 1, [], [], 0
         if parts:
             yield flush()
 
@@ -234,11 +256,8 @@ def read_documents(shards: DataFrame) -> DataFrame:
         for batch in batches:
             for path, base in zip(batch.column("path").to_pylist(), batch.column("base").to_pylist(), strict=True):
                 grammar, doc_ids, has_id, starts = read_shard(path)
-                symbol_starts = grammar.symbol_starts()
-                sums = [
-                    zlib.crc32(grammar.ids(a, b, symbol_starts).astype("<u4").tobytes())
-                    for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)
-                ]
+                ids = memoryview(grammar.expand(grammar.symbols).astype("<u4").tobytes())
+                sums = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in pairwise(starts.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_ids, pa.int64(), mask=~has_id), pa.array(base + starts[:-1]), pa.array(np.diff(starts)), pa.array(sums, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
