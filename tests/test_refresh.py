@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -46,3 +47,20 @@ def test_refresh_rewrites_only_changed_days_and_rerun_is_a_no_op(spark, data_roo
     snapshot = _files(store.root)
     refresh.refresh_month(store, trips, latest)
     assert _files(store.root) == snapshot
+
+
+def test_months_merge_in_any_order_and_can_be_corrected(spark, data_root, scratch):
+    data_dir = f"{data_root}/odd"
+    trips = scans.read_table(spark, f"{data_dir}/trip_records.parquet", schemas.TRIP_RECORD_SCHEMA)
+    months = sorted(r[0] for r in trips.select("source_month").distinct().collect())
+    store = refresh.MartStore(spark, f"{scratch}/store")
+    inputs = marts.load_inputs(spark, data_dir)
+    assert refresh.build_mart(store, trips.limit(0), inputs).isEmpty()
+    for month in reversed(months):
+        refresh.refresh_month(store, trips, month)
+    assert_equals(store.gold(), marts.gold_extended(inputs).toPandas())
+    # The last month's file again, made up to hold only its trips of even hours before a given day.
+    kept = (F.hour("tpep_pickup_datetime") % 2 == 0) & (F.dayofmonth("tpep_pickup_datetime") < 20)
+    corrected = trips.where((F.col("source_month") != months[-1]) | kept)
+    refresh.refresh_month(store, corrected, months[-1], corrected=True)
+    assert_equals(store.gold(), marts.gold_extended(replace(inputs, trips=corrected)).toPandas())

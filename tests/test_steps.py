@@ -77,6 +77,23 @@ def test_weather_ingestion_quarantines_rejects(spark, data_root, scratch):
     assert {r[0] for r in landed.select("payload_id").distinct().collect()} == accepted_ids
 
 
+def test_weather_rerun_follows_a_payload_that_changes(spark, scratch):
+    # Payloads made up for the test; the second run has a time too many in the first one.
+    def payloads(times):
+        hourly = (times, [1.0], [0.0], [0.0], [3])
+        other = (["2023-10-02T00:00"], [2.0], [0.0], [0.0], [1])
+        rows = [(1, None, "2023-10-01", "2023-10-02", 0.0, 0.0, "UTC", hourly), (2, None, "2023-10-02", "2023-10-03", 0.0, 0.0, "UTC", other)]
+        return spark.createDataFrame(rows, schemas.WEATHER_PAYLOAD_SCHEMA)
+
+    sound, broken = payloads(["2023-10-01T00:00"]), payloads(["2023-10-01T00:00", "2023-10-01T01:00"])
+    dest, quarantine = f"{scratch}/weather", f"{scratch}/quarantine"
+    for run, observed, rejected in [(sound, {1, 2}, None), (broken, {2}, {1}), (broken, {2}, {1}), (sound, {1, 2}, set())]:
+        wp.ingest_payloads(run, dest, quarantine)
+        assert {r.payload_id for r in spark.read.parquet(dest).collect()} == observed
+        if rejected is not None:
+            assert {r.payload_id for r in spark.read.parquet(quarantine).collect()} == rejected
+
+
 def test_quarantine_trips_holds_every_reject(spark, data_root, scratch):
     trips = scans.read_table(spark, f"{data_root}/odd/trip_records.parquet", None)
     valid, report = mart_jobs.quarantine_trips(trips, f"{scratch}/q")

@@ -28,9 +28,10 @@ def trips_hourly(valid_trips: DataFrame) -> DataFrame:
     )
 
 
-def trips_hourly_partials(valid_trips: DataFrame) -> DataFrame:
+def trips_hourly_partials(valid_trips: DataFrame, *also_by: str) -> DataFrame:
     """Additive zone-hour sums (count, distance sum, amount sum) that can be merged later."""
     return valid_trips.groupBy(
+        *also_by,
         hour_bucket("tpep_pickup_datetime").alias("pickup_hour"),
         F.col("PULocationID").alias("zone_id"),
     ).agg(
@@ -40,6 +41,12 @@ def trips_hourly_partials(valid_trips: DataFrame) -> DataFrame:
     )
 
 
+def merge_trips_partials(partials: DataFrame) -> DataFrame:
+    """Add up zone-hour sums that were kept apart."""
+    sums = [F.sum(c).alias(c) for c in ("trips", "sum_trip_distance", "revenue")]
+    return partials.groupBy("pickup_hour", "zone_id").agg(*sums)
+
+
 def finish_trips_partials(partials: DataFrame) -> DataFrame:
     """Turn merged zone-hour sums into the hourly trip table."""
     return partials.select(

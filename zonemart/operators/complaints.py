@@ -23,12 +23,13 @@ def dedupe_complaints(records: DataFrame) -> DataFrame:
 
 def version_order(columns: Iterable[str] = schemas.COMPLAINT_RECORD_COLUMNS):
     """The struct a winning version maximises: closed time (NULL lowest), source file, then the
-    remaining columns in table order (NULL lowest, strings by code point)."""
+    remaining columns in table order (NULL lowest, strings by code point). It holds every column,
+    so the winning row is read from it."""
     rest = [c for c in columns if c not in ("source_file",)]
     return F.struct(
-        parse_wallclock("closed_date").alias("_closed_ts"),
-        F.col("source_file").alias("_source_file"),
-        *[F.col(c).alias(f"_v_{c}") for c in rest],
+        parse_wallclock("closed_date").alias("closed_at"),
+        F.col("source_file"),
+        *[F.col(c) for c in rest],
     )
 
 
@@ -40,12 +41,9 @@ def latest_by_key(records: DataFrame, key: str = "unique_key") -> DataFrame:
     whole in memory.
     """
     cols = schemas.COMPLAINT_RECORD_COLUMNS
-    packed = records.select(
-        F.col(key).alias("_key"),
-        F.struct(version_order(cols).alias("o"), F.struct(*[F.col(c) for c in cols]).alias("row")).alias("v"),
-    )
+    packed = records.select(F.col(key).alias("_key"), version_order(cols).alias("v"))
     best = packed.groupBy("_key").agg(F.max("v").alias("v"), F.count(F.lit(1)).alias("n_versions"))
-    return best.select(*[F.col(f"v.row.{c}").alias(c) for c in cols], "n_versions")
+    return best.select(*[F.col(f"v.{c}") for c in cols], "n_versions")
 
 
 def earliest_complaints(

@@ -34,12 +34,13 @@ from zonemart.sources import scans
 GOLD_BASIC_COLUMNS = (
     "hour", "zone_id", "trips", "avg_trip_distance", "avg_total_amount", "revenue", "complaints_total",
 )
-GOLD_EXTENDED_COLUMNS = (
-    "hour", "zone_id", "borough", "zone_name", "service_zone", "trips", "avg_trip_distance",
-    "avg_total_amount", "revenue", "borough_complaints_total", "borough_trips_total",
-    "complaints_per_100_trips", "temp_c", "precip_mm", "snow_mm", "is_rain", "is_snow",
-    "lag1_trips", "lag1_borough_complaints_total",
+GOLD_EXTENDED_SCHEMA = (
+    "hour timestamp_ntz, zone_id int, borough string, zone_name string, service_zone string, trips bigint, "
+    "avg_trip_distance double, avg_total_amount double, revenue double, borough_complaints_total bigint, "
+    "borough_trips_total bigint, complaints_per_100_trips double, temp_c double, precip_mm double, snow_mm double, "
+    "is_rain int, is_snow int, lag1_trips bigint, lag1_borough_complaints_total bigint"
 )
+GOLD_EXTENDED_COLUMNS = tuple(column.split()[0] for column in GOLD_EXTENDED_SCHEMA.split(", "))
 WEATHER_COLUMNS = ("temp_c", "precip_mm", "snow_mm", "is_rain", "is_snow")
 
 
@@ -79,23 +80,6 @@ def taxi_hourly(trips: DataFrame, start: str | None = None, end: str | None = No
     return agg.trips_hourly(filter_valid_trips(trips))
 
 
-def silver_tables(inputs: MartInputs, extended: bool = True) -> dict[str, DataFrame]:
-    """The silver tables as lazy plans: two for the basic mart, six for the extended one.
-
-    Each plan starts from the raw inputs; to write them all, use
-    mart_jobs.build_silver, which builds later tables from the written earlier ones.
-    """
-    taxi = taxi_hourly(inputs.trips)
-    hourly = agg.complaints_hourly(themed_complaints(inputs.complaints))
-    tables = {"silver_taxi_hourly": taxi, "silver_311_hourly": hourly}
-    if extended:
-        tables["silver_311_borough_hourly"] = agg.complaints_borough_hourly(hourly)
-        tables["silver_zone_lookup"] = inputs.zones
-        tables["silver_taxi_hourly_enriched"] = enrich_zones(taxi, inputs.zones)
-        tables["silver_weather_hourly"] = inputs.weather
-    return tables
-
-
 def gold_basic(taxi_hourly_df: DataFrame, complaints_hourly_df: DataFrame) -> DataFrame:
     """Basic mart: every zone-hour with the number of complaint groups of its hour, or 0."""
     city = agg.complaints_city_hourly(complaints_hourly_df, measure="groups")

@@ -1,12 +1,14 @@
 """Incremental refresh of the extended mart when a new monthly trip file lands.
 
 The mart store keeps, beside the gold table, the additive zone-hour sums of
-valid trips (count, distance sum, amount sum) as a keyed upsert log, the
-borough-hour complaint counts and the hourly weather. A new month is reduced
-to zone-hour sums and added to the stored sums, including its late rows for
-earlier hours; the old raw months are never read again. Gold is recomputed
-at zone-hour grain (so every borough total and lag sees the late rows), and
-only the day partitions whose rows changed are rewritten.
+valid trips (count, distance sum, amount sum) of each monthly file in a
+partition of its own, the borough-hour complaint counts and the hourly
+weather. A new month is reduced to its sums once; reading adds the months up,
+so they may arrive in any order, late rows for earlier hours count, and a
+corrected month replaces its own partition. Old raw months are never read
+again. Gold is recomputed at zone-hour grain (so every borough total and lag
+sees the late rows), and only the day partitions whose rows changed are
+rewritten.
 """
 
 from __future__ import annotations
@@ -22,15 +24,9 @@ from zonemart.operators.joins import enrich_zones
 from zonemart.plans import marts
 from zonemart.session import cut_lineage
 from zonemart.sources import sinks
-from zonemart.sources.tables import KeyedTable, path_exists
+from zonemart.sources.tables import path_exists
 
-PARTIAL_KEYS = ("pickup_hour", "zone_id")
-INITIAL_BATCH = 0
-
-
-def month_batch(month: str) -> int:
-    """Batch number of a month's sums: 'YYYY-MM' as YYYYMM, increasing with the month."""
-    return int(month.replace("-", ""))
+TRIP_SUMS = "pickup_hour timestamp_ntz, zone_id int, trips bigint, sum_trip_distance double, revenue double, source_month string"
 
 
 class MartStore:
@@ -39,7 +35,7 @@ class MartStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.partials = KeyedTable(spark, f"{self.root}/trip_partials", PARTIAL_KEYS)
+        self.sums_path = f"{self.root}/trip_sums"
         self.gold_path = f"{self.root}/gold_hourly_features"
         self.complaints_path = f"{self.root}/complaints_by_borough_hour"
         self.weather_path = f"{self.root}/weather_by_hour"
@@ -47,7 +43,14 @@ class MartStore:
         self.months_path = f"{self.root}/merged_months"
 
     def gold(self) -> DataFrame:
-        return self.spark.read.parquet(self.gold_path).drop("hour_date").select(*marts.GOLD_EXTENDED_COLUMNS)
+        return self.gold_by_day().drop("hour_date")
+
+    def gold_by_day(self) -> DataFrame:
+        return self.spark.read.schema(f"{marts.GOLD_EXTENDED_SCHEMA}, hour_date date").parquet(self.gold_path)
+
+    def trip_sums(self) -> DataFrame:
+        """Zone-hour sums over all merged months."""
+        return agg.merge_trips_partials(self.spark.read.schema(TRIP_SUMS).parquet(self.sums_path))
 
     def merged_months(self) -> set[str]:
         if not path_exists(self.spark, self.months_path):
@@ -55,8 +58,8 @@ class MartStore:
         return {r["source_month"] for r in self.spark.read.parquet(self.months_path).collect()}
 
 
-def _partials(trips: DataFrame) -> DataFrame:
-    return agg.trips_hourly_partials(filter_valid_trips(trips))
+def _month_sums(trips: DataFrame) -> DataFrame:
+    return agg.trips_hourly_partials(filter_valid_trips(trips), "source_month")
 
 
 def _by_day(gold: DataFrame) -> DataFrame:
@@ -68,8 +71,7 @@ def _by_day(gold: DataFrame) -> DataFrame:
 
 
 def _gold_from_store(store: MartStore, start: str, end: str) -> DataFrame:
-    sums = store.partials.read()
-    hourly = agg.finish_trips_partials(sums.where(in_range("pickup_hour", start, end)))
+    hourly = agg.finish_trips_partials(store.trip_sums().where(in_range("pickup_hour", start, end)))
     zones = store.spark.read.parquet(store.zones_path)
     enriched = enrich_zones(hourly, zones)
     base = marts.gold_extended_base(
@@ -87,14 +89,14 @@ def build_mart(
     start: str = config.MART_START,
     end: str = config.MART_END,
 ) -> DataFrame:
-    """Build the store and the mart from the given trips (raw, with source_month)."""
-    sinks.replace_partitions(_partials(trips).withColumn("batch", F.lit(INITIAL_BATCH)), store.partials.path, ["batch"])
+    """Build the store and the mart from the given trips (raw, with source_month), which may be none yet."""
+    sinks.replace_folder(_month_sums(trips), store.sums_path, ["source_month"])
     themed = marts.themed_complaints(inputs.complaints).where(in_range("created_date", start, end))
     sinks.materialize_table(agg.complaints_by_hour_and_borough_key(themed), store.complaints_path)
     sinks.materialize_table(agg.weather_hourly(inputs.weather), store.weather_path)
     sinks.materialize_table(inputs.zones, store.zones_path)
     gold = _gold_from_store(store, start, end)
-    sinks.materialize_table(_by_day(gold), store.gold_path, ["hour_date"])
+    sinks.replace_folder(_by_day(gold), store.gold_path, ["hour_date"])
     if months:
         sinks.append_table(store.spark.createDataFrame([(m,) for m in months], "source_month string"), store.months_path)
     return store.gold()
@@ -106,31 +108,22 @@ def refresh_month(
     month: str,
     start: str = config.MART_START,
     end: str = config.MART_END,
+    corrected: bool = False,
 ) -> DataFrame:
     """Merge the month's trips into the mart, rewriting only the days whose rows change.
 
-    A month already merged changes nothing. The month's sums are written as
-    their own batch computed from the batches before it, so a rerun after a
-    failure rewrites the same batch instead of adding the month twice.
+    A month already merged changes nothing, unless it is corrected: then its
+    sums replace the earlier ones. A rerun after a failure rewrites the same
+    partition instead of adding the month twice.
     """
-    if month in store.merged_months():
+    merged = month in store.merged_months()
+    if merged and not corrected:
         return store.gold()
-    batch = month_batch(month)
-    delta = _partials(trips.where(F.col("source_month") == month))
-    before = store.partials.read(before=batch)
-    d = delta.alias("d")
-    b = before.alias("b")
-    joined = d.join(b, [d[k].eqNullSafe(b[k]) for k in PARTIAL_KEYS], "left")
-    merged = joined.select(
-        *[F.col(f"d.{k}").alias(k) for k in PARTIAL_KEYS],
-        (F.col("d.trips") + F.coalesce(F.col("b.trips"), F.lit(0))).alias("trips"),
-        (F.col("d.sum_trip_distance") + F.coalesce(F.col("b.sum_trip_distance"), F.lit(0.0))).alias("sum_trip_distance"),
-        (F.col("d.revenue") + F.coalesce(F.col("b.revenue"), F.lit(0.0))).alias("revenue"),
-    )
-    store.partials.write_batch(merged, batch)
+    sums = _month_sums(trips.where(F.col("source_month") == month)).drop("source_month")
+    sinks.replace_folder(sums, f"{store.sums_path}/source_month={month}")
 
     new_gold = _gold_from_store(store, start, end)
-    old_gold = store.spark.read.parquet(store.gold_path)
+    old_gold = store.gold_by_day()
     cols = list(marts.GOLD_EXTENDED_COLUMNS)
     n, o = new_gold.alias("n"), old_gold.alias("o")
     same_key = (F.col("n.hour") == F.col("o.hour")) & F.col("n.zone_id").eqNullSafe(F.col("o.zone_id"))
@@ -141,12 +134,18 @@ def refresh_month(
     changed_days = (
         n.join(o, same_key, "full_outer")
         .where(diff)
-        .select(F.coalesce(F.col("n.hour_date"), F.col("o.hour_date")).alias("d"))
+        .select(F.explode(F.array_distinct(F.array("n.hour_date", "o.hour_date"))).alias("hour_date"))
+        .where("hour_date is not null")
         .distinct()
     )
-    days = [r["d"] for r in changed_days.collect()]
+    days = [r["hour_date"] for r in changed_days.collect()]
     if days:
         changed = new_gold.where(F.col("hour_date").isin(days))
-        sinks.replace_partitions(_by_day(changed), store.gold_path, ["hour_date"])
-    sinks.append_table(store.spark.createDataFrame([(month,)], "source_month string"), store.months_path)
+        left = {r["hour_date"] for r in changed.select("hour_date").distinct().collect()}
+        for day in set(days) - left:
+            sinks.replace_folder(changed.drop("hour_date").limit(0), f"{store.gold_path}/hour_date={day}")
+        if left:
+            sinks.replace_partitions(_by_day(changed), store.gold_path, ["hour_date"])
+    if not merged:
+        sinks.append_table(store.spark.createDataFrame([(month,)], "source_month string"), store.months_path)
     return store.gold()

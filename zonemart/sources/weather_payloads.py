@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from zonemart.functions.time import parse_wallclock
 from zonemart.sources import sinks
+from zonemart.sources.tables import path_exists
 
+RANGE = ["start_date", "end_date"]
 ARRAYS = ("temperature_2m", "precipitation", "snowfall", "weathercode")
 
 
@@ -60,19 +62,26 @@ def flatten_accepted(payloads: DataFrame) -> DataFrame:
     return flatten_payloads(payloads.select("*", *check_columns())).drop("start_date", "end_date")
 
 
+def _replace_ranges(rows: DataFrame, payloads: DataFrame, dest: str) -> None:
+    """Replace what dest holds of the payloads' ranges by rows, also where a range has none now."""
+    if path_exists(rows.sparkSession, dest):
+        held = rows.sparkSession.read.parquet(dest).select(*[F.col(c).cast("string").alias(c) for c in RANGE]).distinct()
+        emptied = payloads.select(*RANGE).distinct().join(held, RANGE, "left_semi").join(rows, RANGE, "left_anti")
+        for start, end in emptied.collect():
+            sinks.replace_folder(rows.drop(*RANGE).limit(0), f"{dest}/start_date={start}/end_date={end}")
+    if not rows.isEmpty():
+        sinks.replace_partitions(rows, dest, RANGE)
+
+
 def ingest_payloads(payloads: DataFrame, dest: str, quarantine: str) -> DataFrame:
     """Reject invalid payloads with their reason, land the hourly rows per requested range.
 
-    Observations are partitioned by the request's range, so rerunning a range
-    replaces it. Returns the landed observations.
+    Observations and rejects are partitioned by the request's range. Rerunning a range
+    replaces both, so a payload that turned bad leaves no observations and one that was
+    mended leaves no reject. Returns the landed observations.
     """
     checked = payloads.select("*", *check_columns())
-    rejected = checked.where(~F.col("accepted")).select(
-        "payload_id", "start_date", "end_date", "reason"
-    )
-    if not rejected.isEmpty():
-        sinks.replace_partitions(rejected, quarantine, ["start_date", "end_date"])
+    _replace_ranges(checked.where(~F.col("accepted")).select("payload_id", *RANGE, "reason"), payloads, quarantine)
     rows = flatten_payloads(checked)
-    if not rows.isEmpty():
-        sinks.replace_partitions(rows, dest, ["start_date", "end_date"])
-    return rows.drop("start_date", "end_date")
+    _replace_ranges(rows, payloads, dest)
+    return rows.drop(*RANGE)

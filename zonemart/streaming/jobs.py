@@ -151,13 +151,9 @@ LATEST_COLUMNS = ("unique_key", "created_date", "closed_date", "complaint_type",
 
 def latest_complaints_stream(stream: DataFrame, columns: Sequence[str] = LATEST_COLUMNS) -> DataFrame:
     """Per request number, the winning version so far (independent of arrival order) and its version count."""
-    cols = schemas.COMPLAINT_RECORD_COLUMNS
-    packed = stream.select(
-        "unique_key",
-        F.struct(version_order(cols).alias("o"), F.struct(*[F.col(c) for c in cols]).alias("row")).alias("v"),
-    )
+    packed = stream.select("unique_key", version_order().alias("v"))
     best = packed.groupBy("unique_key").agg(F.max("v").alias("v"), F.count(F.lit(1)).alias("n_versions"))
-    return best.select(*[F.col(f"v.row.{c}").alias(c) for c in columns], "n_versions")
+    return best.select(*[F.col(f"v.{c}").alias(c) for c in columns], "n_versions")
 
 
 def maintain_latest_complaints(
