@@ -29,12 +29,15 @@ def test_mixed_documents_list_their_languages(spark, data_root):
 
 
 def test_toxicity_of_held_out_documents(spark, data_root):
-    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "lang")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").join(docs, "doc_id")
     found = jobs.document_toxicity(spark, f"{data_root}/sf0.1").where("held_out").join(labels, "doc_id").collect()
     scores, toxic = np.array([row.score for row in found]), np.array([row.toxic == 1 for row in found])
     above = (scores[toxic][:, None] > scores[~toxic]).mean() + (scores[toxic][:, None] == scores[~toxic]).mean() / 2
     assert above > 0.9
     assert np.mean([row.predicted for row in found if row.toxic == 0]) < 0.03
+    for lang in ("de", "en", "es", "fr"):
+        assert np.mean([row.predicted for row in found if row.toxic == 1 and row.lang == lang]) > 0.7
 
 
 @pytest.mark.parametrize("labelled", [True, False])
