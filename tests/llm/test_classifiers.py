@@ -28,6 +28,17 @@ def test_mixed_documents_list_their_languages(spark, data_root):
     assert set(rows[2]) == {"es"}
 
 
+def test_every_labelled_language_is_learned(spark):
+    """Made-up languages, each with one word of its own; the last ones have the fewest documents."""
+    words = ["".join(chr(97 + (i * 7 + k * k * (i + 3)) % 26) for k in range(9)) + f"{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(230)]
+    rows = [(1000 * n + i, f"{word} " * 30, f"l{i:03}") for i, word in enumerate(words) for n in range(2 if i < 200 else 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs)
+    assert len(model.languages) == 230
+    found = predict_languages(docs.where("lang >= 'l200'"), model).join(docs.select("doc_id", "lang"), "doc_id").collect()
+    assert len(found) == 30 and all(row.lang_pred == row.lang for row in found)
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "lang")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").join(docs, "doc_id")

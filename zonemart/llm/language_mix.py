@@ -83,8 +83,7 @@ def _expectation_maximisation(n: np.ndarray, ratio: np.ndarray, shares: np.ndarr
 def fit_languages(labelled: DataFrame, most: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
     """Learn n-gram shares from rows (doc_id, text, lang); rows with a null text or lang are left out.
 
-    At most `most` documents of each language are used, and at most the 200 most frequent
-    languages.
+    At most `most` documents of each language are used. Every labelled language is learned.
     """
     ship_package(labelled.sparkSession)
     sample = bounded_sample(labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang"), "lang", most)

@@ -18,8 +18,6 @@ from zonemart.session import new_run_dir
 
 # A word in contracts that count or compare words: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-# A classifier learns from at most this many classes, the most frequent ones.
-MAX_GROUPS = 200
 
 # Applications whose executors have this package.
 _shipped: set[str] = set()
@@ -59,13 +57,13 @@ def text_key() -> F.Column:
 def bounded_sample(rows: DataFrame, by: str, most: int) -> DataFrame:
     """At most `most` rows of each value of `by`, those whose doc_id has the smallest hash.
 
-    A threshold from the group's count thins every group first, so that only about twice
+    Every value of `by` keeps rows. A threshold from the group's count thins every group first, so that only about twice
     the rows that stay are sorted.
     """
     order = F.xxhash64("doc_id")
     counts = rows.groupBy(F.col(by).alias("group")).agg(F.count("*").alias("group_rows"))
     thinned = (
-        rows.join(F.broadcast(counts.orderBy(F.desc("group_rows")).limit(MAX_GROUPS)), F.col(by) == F.col("group"))
+        rows.join(F.broadcast(counts), F.col(by) == F.col("group"))
         .where((order / 2.0**64 + 0.5) * F.col("group_rows") < 2 * most + 50)
         .drop("group", "group_rows")
     )
