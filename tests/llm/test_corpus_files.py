@@ -78,6 +78,16 @@ def test_grammar_restores_any_range():
         assert (grammar.ids(start, stop) == ids[start:stop]).all()
 
 
+def test_long_repeated_passages_become_one_symbol():
+    passage = np.arange(5000, dtype=np.uint32)
+    ids = np.concatenate([np.append(passage, 5000 + i) for i in range(20)]).astype(np.uint32)
+    grammar = compress_ids(ids, 6000)
+    assert (grammar.expand(grammar.symbols) == ids).all()
+    assert grammar.lengths.max() == 5000
+    _, counts = np.unique(np.column_stack([grammar.symbols[:-1], grammar.symbols[1:]]), axis=0, return_counts=True)
+    assert counts.max() < token_grammar.MIN_PAIRS
+
+
 @pytest.mark.parametrize("shard_ids", [token_grammar.SHARD_IDS, 3000])
 def test_token_ids_round_trip(spark, shard_ids, monkeypatch):
     monkeypatch.setattr(token_grammar, "SHARD_IDS", shard_ids)

@@ -31,7 +31,6 @@ SYMBOL_BYTES = 3
 SHARD_IDS = 2_000_000
 # A pair becomes a rule when it occurs this often; a rule takes as much room as four ids.
 MIN_PAIRS = 8
-ROUNDS = 10
 # Pairs are counted in 2 ** SLOT_BITS hash slots first.
 SLOT_BITS = 20
 # Words whose ids a Python worker remembers.
@@ -85,16 +84,17 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
 
 
 def compress_ids(ids: np.ndarray, vocabulary: int) -> Grammar:
-    """Replace frequent neighbouring pairs by new symbols until none is frequent or ROUNDS are done.
+    """Replace frequent neighbouring pairs by new symbols until no pair occurs MIN_PAIRS times.
 
     A round counts all pairs and makes a rule of every frequent one. Where chosen pairs
     overlap, every second one of the chain is replaced. Where frequent pairs share a hash slot,
-    one of them is replaced and the others wait for the next round.
+    one of them is replaced and the others wait for the next round. It also ends when a round
+    has more new rules than SYMBOL_BYTES can still number.
     """
     symbols = ids.astype(np.uint32)
     first_rule = max(vocabulary, int(ids.max()) + 1 if len(ids) else 0)
     rules, lengths = np.empty((0, 2), np.uint32), np.empty(0, np.int64)
-    for _ in range(ROUNDS):
+    while True:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
         slots = _slots(pairs)
         maybe = np.flatnonzero(np.bincount(slots, minlength=1 << SLOT_BITS)[slots] >= MIN_PAIRS)
