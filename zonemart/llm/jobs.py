@@ -11,19 +11,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonemart.llm.byte_bpe import byte_level_tokenizer, decode_ids, encode_texts, read_ranks
 from zonemart.llm.decontamination import contamination
 from zonemart.llm.kd_search import top_k
 from zonemart.llm.language_mix import fit_languages, predict_languages
 from zonemart.llm.line_dedup import dedupe_lines
 from zonemart.llm.near_dedup import near_duplicates
+from zonemart.llm.periodic_runs import periodic_runs
 from zonemart.llm.source_mix import mix_sources
 from zonemart.llm.suffix_dedup import remove_repeated_strings
-from zonemart.llm.tables import read_table
+from zonemart.llm.tables import read_table, stored
 from zonemart.llm.token_grammar import encode_corpus
 from zonemart.llm.toxicity import fit_toxicity, remainder, score_toxicity
 from zonemart.llm.warc import archive_pages
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_ID = 2
 LANGUAGE_FOLDS, HELD_OUT_LANGUAGE_FOLD = 3, 1
 TOXICITY_FOLDS, HELD_OUT_TOXICITY_FOLD = 5, 0
@@ -114,3 +117,37 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources at 5 : 2 : 1 takes."""
     return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of each document, with digests of all its runs and of the collapsed text."""
+    line = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    longest = F.array_max(
+        F.transform("runs", lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period")))
+    )
+    return (
+        periodic_runs(docs)
+        .withColumn("longest", longest)
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            (-F.col("longest.start")).alias("start"),
+            F.col("longest.length").alias("length"),
+            (-F.col("longest.period")).alias("period"),
+            F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+            F.sha2(F.array_join(F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def byte_level_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the bytes decoded from them."""
+    tokenizer = byte_level_tokenizer(read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)))
+    encoded = stored(encode_texts(read_table(spark, data_dir, "documents"), tokenizer).drop("starts"), "byte_level_ids")
+    return decode_ids(encoded, tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
