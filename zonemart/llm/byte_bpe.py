@@ -33,7 +33,7 @@ PARTS = re.compile(
     re.DOTALL,
 )
 # Parts whose ids a Python worker remembers.
-PART_CACHE = 800_000
+PART_CACHE = 400_000
 # Texts whose new parts are encoded together.
 TEXTS_AT_ONCE = 50
 
@@ -150,8 +150,10 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     tokenizer_json = tokenizer.to_str()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(tokenizer_json)
         for batch in batches:
-            decoded = [codec(tokenizer_json).decode(ids or []) for ids in batch.column("ids").to_pylist()]
+            # One row at a time, since a number takes ten times as much room in Python as in Arrow.
+            decoded = [own.decode(row.values.to_pylist() if row.is_valid else []) for row in batch.column("ids")]
             yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
 
     ship_package(encoded.sparkSession)
