@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonemart import config
 from zonemart.functions.values import clip_nonnegative
+from zonemart.sources.store import current_place, spare_place
 
 FEATURE_PREFIX = "f__"
 
@@ -111,6 +112,34 @@ def fit(
     return FittedModel(name, tuple(features), label, prediction, model, float(mean or 0.0), clip)
 
 
+class MissingModelError(RuntimeError):
+    """A model was loaded before any training run saved it."""
+
+
+ABOUT = "features array<string>, label string, prediction string, train_mean double, clip boolean"
+
+
+def save_model(spark: SparkSession, model: FittedModel, root: str) -> None:
+    """Save a fitted model under its name below root, replacing the one saved before.
+
+    The earlier model stays in use until the new one is complete.
+    """
+    place = spare_place(spark, f"{root}/{model.name}", "about/_SUCCESS")
+    model.model.write().overwrite().save(f"{place}/pipeline")
+    about = [(list(model.features), model.label, model.prediction, model.train_mean, model.clip)]
+    spark.createDataFrame(about, ABOUT).coalesce(1).write.mode("overwrite").json(f"{place}/about")
+
+
+def load_model(spark: SparkSession, root: str, name: str) -> FittedModel:
+    """The model last saved under this name; fails if there is none."""
+    place = current_place(spark, f"{root}/{name}", "about/_SUCCESS")
+    if place is None:
+        raise MissingModelError(f"there is no saved model {name} in {root}")
+    about = spark.read.schema(ABOUT).json(f"{place}/about").first()
+    pipeline = PipelineModel.load(f"{place}/pipeline")
+    return FittedModel(name, tuple(about.features), about.label, about.prediction, pipeline, about.train_mean, about.clip)
+
+
 def persist_model(model: FittedModel, path: str) -> FittedModel:
     """Save the fitted pipeline to path (replacing an earlier save) and return it loaded back."""
     model.model.write().overwrite().save(path)
