@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonemart import config
+from zonemart.functions.time import parse_wallclock
 from zonemart.operators import complaints as ops
 from zonemart.schemas import COMPLAINT_PAGE_SCHEMA
 from zonemart.session import new_run_dir
@@ -133,3 +135,34 @@ FROM complaint_pages WHERE NOT (json_valid(body) AND json_type(body) = 'ARRAY')"
 def complaint_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed complaint pages whose body is not a JSON array of objects, for landing monitoring."""
     return complaint_pages.quarantined_pages(_pages(spark, data_dir))
+
+
+# Ranges of the backfill, end exclusive: two overlap a third, and the first is requested twice.
+BACKFILL_RANGES = (
+    ("2023-10-01", "2023-10-15"),
+    ("2023-10-15", "2023-11-01"),
+    ("2023-10-08", "2023-10-22"),
+    ("2023-12-01", "2024-01-01"),
+    ("2023-10-01", "2023-10-15"),
+)
+
+BACKFILL_COMPLAINT_RANGES_SQL = f"""WITH {PAGE_RECORDS_CTE}, ranges(first_day, end_day) AS (
+  VALUES (DATE '2023-10-01', DATE '2023-10-15'), (DATE '2023-10-15', DATE '2023-11-01'),
+    (DATE '2023-10-08', DATE '2023-10-22'), (DATE '2023-12-01', DATE '2024-01-01')
+), themed AS (
+  SELECT TRY_CAST(r.created_date AS TIMESTAMP) AS ts FROM page_rows
+  WHERE regexp_matches(upper(r.complaint_type), 'NOISE|DISORDERLY|ASSAULT|LOUD MUSIC')
+)
+SELECT '311_night_' || first_day || '_to_' || end_day AS source_file, CAST(ts AS DATE) AS created_day, count(*) AS complaints
+FROM themed JOIN ranges ON ts >= first_day AND ts < end_day GROUP BY ALL"""
+
+
+def backfill_complaint_ranges(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Backfill overlapping date ranges from the landed pages and count the store per range and day.
+
+    The store lies below store_dir, where later requests add to it, or in a new folder.
+    """
+    out = store_dir or new_run_dir(spark, "backfill_complaint_ranges")
+    store = complaint_pages.backfill_ranges(_pages(spark, data_dir), BACKFILL_RANGES, f"{out}/complaints", f"{out}/quarantine")
+    day = F.to_date(parse_wallclock("created_date")).alias("created_day")
+    return store.groupBy("source_file", day).agg(F.count("*").alias("complaints"))

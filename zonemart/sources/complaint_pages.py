@@ -6,7 +6,9 @@ a bounded list of objects, so exploding it never gathers more than one page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,20 +17,24 @@ from zonemart.functions.time import in_range, parse_wallclock
 from zonemart.functions.values import matches_keywords
 from zonemart.sources import sinks
 
-PAGE_ARRAY_SCHEMA = T.ArrayType(schemas.COMPLAINT_FIELDS_SCHEMA)
+# The body followed by an empty array, so that a body with anything after its own array shows.
+PAGE_AND_END_SCHEMA = T.ArrayType(T.ArrayType(schemas.COMPLAINT_FIELDS_SCHEMA))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add `records` (array of the eleven fields, absent keys NULL, unknown keys ignored) and `valid`.
 
-    A body is valid when it is a JSON array whose elements parse as objects;
-    cut-off or non-array bodies give valid = false and records NULL.
+    A body is valid when it is one JSON array whose elements are all objects and nothing else;
+    any other body, cut off or followed by more text, gives valid = false and records NULL.
     """
-    parsed = F.from_json(F.col("body"), PAGE_ARRAY_SCHEMA, {"mode": "PERMISSIVE"})
-    is_array = F.json_array_length(F.col("body")).isNotNull() & F.col("body").rlike(r"\]\s*\z")
-    no_null = ~F.exists("records", lambda record: record.isNull())
-    return pages.withColumn("records", F.when(is_array, parsed)).withColumn(
-        "valid", is_array & F.col("records").isNotNull() & F.coalesce(no_null, F.lit(False))
+    both = F.from_json(F.concat(F.lit("["), "body", F.lit(",[]]")), PAGE_AND_END_SCHEMA, {"allowSingleQuotes": "false"})
+    parsed = pages.withColumn("both", both)
+    records = F.get("both", F.lit(0))
+    valid = (F.size("both") == 2) & records.isNotNull() & ~F.exists(records, lambda record: record.isNull())
+    return (
+        parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+        .withColumn("records", F.when(F.col("valid"), F.get("both", F.lit(0))))
+        .drop("both")
     )
 
 
@@ -94,6 +100,35 @@ def ingest_pages(
     return pages.sparkSession.read.schema(with_month.schema).parquet(f"{dest}/{part}").select(*kept.columns)
 
 
+def range_name(start: str, end: str) -> str:
+    """The name of a pulled date range, from start up to but not including end."""
+    return f"311_night_{start}_to_{end}"
+
+
+def backfill_ranges(pages: DataFrame, ranges: Iterable[tuple[str, str]], dest: str, quarantine: str) -> DataFrame:
+    """Store the themed complaints of each date range below dest and return the whole store.
+
+    Each range replaces only its own earlier rows, also when it now has none, so ranges may
+    overlap, come in any order and be repeated. A complaint in several ranges is stored once for
+    each. All ranges are served by one scan of the pages. The unreadable pages replace those
+    quarantined before.
+    """
+    spark = pages.sparkSession
+    names = {range_name(start, end): (start, end) for start, end in ranges}
+    created = parse_wallclock("created_date")
+    within = [F.when(in_range(created, start, end), F.lit(name)) for name, (start, end) in names.items()]
+    themed = page_records(pages).where(matches_keywords("complaint_type")).drop("source_file")
+    dealt = themed.withColumn("source_file", F.explode(F.array_compact(F.array(*within))))
+    seen = Observation()
+    counts = [F.count_if(F.col("source_file") == name).alias(name) for name in names]
+    sinks.replace_partitions(dealt.observe(seen, *counts), dest, ["source_file"])
+    for name in names:
+        if not seen.get[name]:
+            sinks.replace_folder(themed.limit(0), f"{dest}/source_file={name}")
+    sinks.replace_folder(quarantined_pages(pages), quarantine)
+    return spark.read.schema(dealt.schema).parquet(dest)
+
+
 def union_complaint_sources(records: DataFrame, pages: DataFrame) -> DataFrame:
     """All landed records (origin 'file') plus every object of the valid pages (origin 'page')."""
     from_files = records.select(*schemas.COMPLAINT_RECORD_COLUMNS, F.lit("file").alias("origin"))
