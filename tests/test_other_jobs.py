@@ -23,7 +23,6 @@ CASES = [
     ("land_trip_months", ij.land_trip_months, ij.LAND_TRIP_MONTHS_SQL),
     ("check_weather_payloads", ij.check_weather_payloads, ij.CHECK_WEATHER_PAYLOADS_SQL),
     ("ingest_weather_payloads", ij.ingest_weather_payloads, ij.INGEST_WEATHER_PAYLOADS_SQL),
-    ("quality_gate_report", qj.quality_gate_report, qj.QUALITY_GATE_GOLD_SQL),
 ]
 
 

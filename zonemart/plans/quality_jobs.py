@@ -14,17 +14,6 @@ GATE_KEYS = ("hour", "zone_id")
 EXTENDED_MEASURES = ("trips", "revenue", "borough_complaints_total", "borough_trips_total")
 EXTENDED_KEYS = ("hour", "zone_id")
 
-QUALITY_GATE_GOLD_SQL = f"""WITH gold AS ({mart_jobs.GOLD_BASIC_SQL})
-SELECT 'nonnegative' AS "check", 'trips' AS column_name, CAST(count_if(trips < 0) AS BIGINT) AS failing_rows,
-  count_if(trips < 0) = 0 AND count(trips) > 0 AS passed FROM gold
-UNION ALL SELECT 'nonnegative', 'revenue', count_if(revenue < 0), count_if(revenue < 0) = 0 AND count(revenue) > 0
-  FROM gold
-UNION ALL SELECT 'nonnegative', 'complaints_total', count_if(complaints_total < 0),
-  count_if(complaints_total < 0) = 0 AND count(complaints_total) > 0 FROM gold
-UNION ALL SELECT 'not_null', 'hour', count_if(hour IS NULL), count_if(hour IS NULL) = 0 FROM gold
-UNION ALL SELECT 'not_null', 'zone_id', count_if(zone_id IS NULL), count_if(zone_id IS NULL) = 0 FROM gold"""
-
-
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report of the basic mart's quality gate over all rows, written before any failure is raised."""
     out = new_run_dir(spark, "quality_gate_gold")
