@@ -107,12 +107,20 @@ def test_words_encode_as_whole_texts_do():
     # Random characters, made up for the test: marks, jamo, Devanagari, symbols and spaces.
     ranges = [(32, 127), (0xA0, 0x370), (0x900, 0x980), (0x1100, 0x1200), (0x1E00, 0x2100)]
     letters = [chr(c) for r in ranges for c in range(*r)] + [" "] * 500
-    texts = ["", " ", *("".join(np.random.default_rng(i).choice(letters, 60)) for i in range(500))]
+    signs = [*"aàÉ'st 1.,-\t\n\x1c\u0301Σ", "<|endoftext|>", "<|ENDOFTEXT|>", "'re"]
+    texts = ["", " ", *("".join(np.random.default_rng(i).choice(signs, 30)) for i in range(3000))]
+    texts += [*("".join(np.random.default_rng(i).choice(letters, 60)) for i in range(500))]
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
+    assert token_grammar.splits_words(tokenizer)
     assert TextEncoder(tokenizer, True).encode(texts) == TextEncoder(tokenizer, False).encode(texts)
 
 
+def test_other_tokenizers_encode_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        assert not token_grammar.splits_words(file.read())
+
+
 def test_no_documents(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert encode_corpus(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0

@@ -8,6 +8,8 @@ any range of ids can be decoded without the rest.
 
 from __future__ import annotations
 
+import json
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from zonemart.llm.byte_bpe import byte_characters
 from zonemart.llm.files import new_file, open_file
 from zonemart.llm.tables import ship_package, stored, text_key
 from zonemart.session import new_run_dir
@@ -33,9 +36,20 @@ SHARD_IDS = 2_000_000
 MIN_PAIRS = 8
 # Pairs are counted in 2 ** SLOT_BITS hash slots first.
 SLOT_BITS = 20
-# Words whose ids a Python worker remembers.
+# How a tokenizer with words for units cuts a text.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LETTERS = "a-zß-öø-ÿ"
+ONE_WORD = re.compile(f"[{LETTERS}]+")
+# Parts of a lower-case text that encode as they do together. No token crosses the end of a run
+# of letters, nor white space.
+PARTS = re.compile(
+    rf"[ \n]*+([{LETTERS}]++(?=[\x00-\x7F]|\Z)"
+    rf"|.+?(?:(?<=\S)(?=[ \n])|(?<=[{LETTERS}])(?=[\x00-\x60\x7B-\x7F])|\Z))",
+    re.DOTALL,
+)
+# Parts whose ids a Python worker remembers.
 WORD_CACHE = 800_000
-# Texts whose new words are encoded together.
+# Texts whose new parts are encoded together.
 TEXTS_AT_ONCE = 50
 
 SHARDS = "part int, shard int, path string, n_ids bigint, n_documents bigint"
@@ -154,36 +168,54 @@ def read_shard(path: str) -> tuple[Grammar, np.ndarray, np.ndarray, np.ndarray]:
     return Grammar(raw.view("<u4").ravel(), first_rule, rules, lengths), doc_ids, has_id.astype(bool), starts.astype(np.int64)
 
 
+def splits_words(tokenizer_json: str) -> bool:
+    """Whether a tokenizer ignores case and white space and cuts texts into WORDS before it encodes them."""
+    settings = json.loads(tokenizer_json)
+    cut, spell = (settings["pre_tokenizer"] or {}).get("pretokenizers", [{}, {}])[:2]
+    steps = [step["type"] for step in (settings["normalizer"] or {}).get("normalizers", [])]
+    return cut.get("pattern") == {"Regex": WORDS} and spell.get("type") == "ByteLevel" and steps == ["NFC", "Replace", "Lowercase"]
+
+
 class TextEncoder:
     """Ids of texts as little-endian 4-byte numbers.
 
-    For a tokenizer that drops white space and never joins text across it, by_word encodes
-    each different word once and puts the ids of a text together from those.
+    For a tokenizer that splits_words, by_word encodes each different part of the texts once and
+    puts the ids of a text together from those.
     """
 
     def __init__(self, tokenizer_json: str, by_word: bool):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.by_word, self.known = by_word, {}
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Encode the words as one text and cut its ids where the words end."""
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
-        cuts = [0, *(4 * np.searchsorted(starts, np.cumsum([len(w) + 1 for w in words]))).tolist()]
-        return [ids[a:b] for a, b in pairwise(cuts)]
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.spelling = str.maketrans(dict(enumerate(byte_characters())))
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _learn(self, parts: set[str]) -> None:
+        """Remember the ids of new parts; a single word needs no further cutting."""
+        words = [part for part in parts if ONE_WORD.fullmatch(part)]
+        for word in words:
+            tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.spelling))
+            self.known[word] = np.array([token.id for token in tokens], "<u4").tobytes()
+        others = list(parts.difference(words))
+        self.known.update(zip(others, self._whole(others), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
-            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(e.ids, "<u4").tobytes() for e in found]
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+            return self._whole(texts)
+        lower = [text.encode().lower().decode() for text in texts]
+        # The names of special tokens hold letters and signs, which the parts would tear apart.
+        named = {i for i, text in enumerate(lower) if any(token in text for token in self.special)}
+        split = [[] if i in named else PARTS.findall(text) for i, text in enumerate(lower)]
         if len(self.known) > WORD_CACHE:
             self.known = {}
-        new = list(set().union(*split).difference(self.known))
-        if new:
-            self.known.update(zip(new, self._encode_words(new), strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self._learn(set().union(*split).difference(self.known))
+        encoded = [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+        for i in named:
+            (encoded[i],) = self._whole([texts[i]])
+        return encoded
 
 
 # The encoder of this Python worker, by tokenizer and mode.
@@ -268,9 +300,9 @@ def read_documents(shards: DataFrame) -> DataFrame:
     return placed.repartition(max(1, shards.count())).mapInArrow(read, DOCUMENTS)
 
 
-def encode_corpus(docs: DataFrame, tokenizer_path: str, end_id: int = 2, by_word: bool = True) -> DataFrame:
+def encode_corpus(docs: DataFrame, tokenizer_path: str, end_id: int = 2) -> DataFrame:
     """Write the ids of all documents into a new folder and return read_documents of it."""
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
     folder = new_run_dir(docs.sparkSession, "llm/tokens")
-    return read_documents(write_token_shards(docs, tokenizer_json, end_id, folder, by_word))
+    return read_documents(write_token_shards(docs, tokenizer_json, end_id, folder, splits_words(tokenizer_json)))
