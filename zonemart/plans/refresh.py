@@ -6,13 +6,15 @@ partition of its own, the borough-hour complaint counts and the hourly
 weather. A new month is reduced to its sums once; reading adds the months up,
 so they may arrive in any order, late rows for earlier hours count, and a
 corrected month replaces its own partition. Old raw months are never read
-again. Gold is recomputed at zone-hour grain (so every borough total and lag
-sees the late rows), and only the day partitions whose rows changed are
-rewritten.
+again. Only the hours that a month has trips in are recomputed, with the lags
+that follow them, and only the day partitions whose rows changed are rewritten.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +50,9 @@ class MartStore:
     def gold_by_day(self) -> DataFrame:
         return self.spark.read.schema(f"{marts.GOLD_EXTENDED_SCHEMA}, hour_date date").parquet(self.gold_path)
 
-    def trip_sums(self) -> DataFrame:
-        """Zone-hour sums over all merged months."""
-        return agg.merge_trips_partials(self.spark.read.schema(TRIP_SUMS).parquet(self.sums_path))
+    def monthly_sums(self) -> DataFrame:
+        """Zone-hour sums of each merged month."""
+        return self.spark.read.schema(TRIP_SUMS).parquet(self.sums_path)
 
     def merged_months(self) -> set[str]:
         if not path_exists(self.spark, self.months_path):
@@ -70,15 +72,19 @@ def _by_day(gold: DataFrame) -> DataFrame:
     return gold.repartition("hour_date")
 
 
-def _gold_from_store(store: MartStore, start: str, end: str) -> DataFrame:
-    hourly = agg.finish_trips_partials(store.trip_sums().where(in_range("pickup_hour", start, end)))
-    zones = store.spark.read.parquet(store.zones_path)
-    enriched = enrich_zones(hourly, zones)
-    base = marts.gold_extended_base(
-        enriched, store.spark.read.parquet(store.complaints_path), store.spark.read.parquet(store.weather_path)
-    )
-    gold = marts.add_lags(base).select(*marts.GOLD_EXTENDED_COLUMNS)
-    return cut_lineage(gold.withColumn("hour_date", F.to_date("hour")))
+def _base_from_store(store: MartStore, start: str, end: str, hours: DataFrame | None = None) -> DataFrame:
+    """The mart without its lags, computed from the stored sums; only for the given hours, if any."""
+    sums = store.monthly_sums().where(in_range("pickup_hour", start, end))
+    if hours is not None:
+        sums = sums.join(hours, sums["pickup_hour"] == hours["hour"], "left_semi")
+    hourly = agg.finish_trips_partials(agg.merge_trips_partials(sums))
+    enriched = enrich_zones(hourly, store.spark.read.parquet(store.zones_path))
+    complaints, weather = (store.spark.read.parquet(path) for path in (store.complaints_path, store.weather_path))
+    return marts.gold_extended_base(enriched, complaints, weather)
+
+
+def _with_day(gold: DataFrame) -> DataFrame:
+    return gold.select(*marts.GOLD_EXTENDED_COLUMNS, F.to_date("hour").alias("hour_date"))
 
 
 def build_mart(
@@ -95,8 +101,8 @@ def build_mart(
     sinks.materialize_table(agg.complaints_by_hour_and_borough_key(themed), store.complaints_path)
     sinks.materialize_table(agg.weather_hourly(inputs.weather), store.weather_path)
     sinks.materialize_table(inputs.zones, store.zones_path)
-    gold = _gold_from_store(store, start, end)
-    sinks.replace_folder(_by_day(gold), store.gold_path, ["hour_date"])
+    gold = marts.add_lags(_base_from_store(store, start, end))
+    sinks.replace_folder(_by_day(_with_day(gold)), store.gold_path, ["hour_date"])
     if months:
         sinks.append_table(store.spark.createDataFrame([(m,) for m in months], "source_month string"), store.months_path)
     return store.gold()
@@ -112,40 +118,33 @@ def refresh_month(
 ) -> DataFrame:
     """Merge the month's trips into the mart, rewriting only the days whose rows change.
 
-    A month already merged changes nothing, unless it is corrected: then its
-    sums replace the earlier ones. A rerun after a failure rewrites the same
-    partition instead of adding the month twice.
+    Only hours in which the month has trips are computed anew. The other rows are taken from the
+    mart as they are, and their lags are checked, since a late trip can change those of the next
+    rows. A month already merged changes nothing, unless it is corrected: then its sums replace
+    the earlier ones. A rerun after a failure rewrites the same partition instead of adding the
+    month twice.
     """
     merged = month in store.merged_months()
     if merged and not corrected:
         return store.gold()
-    sums = _month_sums(trips.where(F.col("source_month") == month)).drop("source_month")
+    sums = cut_lineage(_month_sums(trips.where(F.col("source_month") == month)).drop("source_month"))
+    earlier = store.monthly_sums().where(F.col("source_month") == month)
+    touched = sums.select("pickup_hour").union(earlier.select("pickup_hour")).where(in_range("pickup_hour", start, end))
+    hours = cut_lineage(touched.select(F.col("pickup_hour").alias("hour")).distinct())
     sinks.replace_folder(sums, f"{store.sums_path}/source_month={month}")
 
-    new_gold = _gold_from_store(store, start, end)
-    old_gold = store.gold_by_day()
-    cols = list(marts.GOLD_EXTENDED_COLUMNS)
-    n, o = new_gold.alias("n"), old_gold.alias("o")
-    same_key = (F.col("n.hour") == F.col("o.hour")) & F.col("n.zone_id").eqNullSafe(F.col("o.zone_id"))
-    diff = None
-    for c in cols:
-        term = ~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
-        diff = term if diff is None else diff | term
-    changed_days = (
-        n.join(o, same_key, "full_outer")
-        .where(diff)
-        .select(F.explode(F.array_distinct(F.array("n.hour_date", "o.hour_date"))).alias("hour_date"))
-        .where("hour_date is not null")
-        .distinct()
-    )
-    days = [r["hour_date"] for r in changed_days.collect()]
-    if days:
-        changed = new_gold.where(F.col("hour_date").isin(days))
-        left = {r["hour_date"] for r in changed.select("hour_date").distinct().collect()}
-        for day in set(days) - left:
-            sinks.replace_folder(changed.drop("hour_date").limit(0), f"{store.gold_path}/hour_date={day}")
-        if left:
-            sinks.replace_partitions(_by_day(changed), store.gold_path, ["hour_date"])
+    lags = {name: f"old_{name}" for name in ("lag1_trips", "lag1_borough_complaints_total")}
+    kept = store.gold().join(hours, "hour", "left_anti").withColumnsRenamed(lags)
+    fresh = _base_from_store(store, start, end, hours)
+    gold = cut_lineage(marts.add_lags(kept.unionByName(fresh, allowMissingColumns=True)))
+    moved = gold.where(reduce(or_, [~F.col(new).eqNullSafe(F.col(old)) for new, old in lags.items()]))
+    days = {row[0] for row in hours.union(moved.select("hour")).select(F.to_date("hour")).distinct().collect()}
+    changed = _with_day(gold).where(F.col("hour_date").isin(*days))
+    left = {row[0] for row in changed.select("hour_date").distinct().collect()}
+    for day in days - left:
+        sinks.replace_folder(changed.drop("hour_date").limit(0), f"{store.gold_path}/hour_date={day}")
+    if left:
+        sinks.replace_partitions(_by_day(changed), store.gold_path, ["hour_date"])
     if not merged:
         sinks.append_table(store.spark.createDataFrame([(month,)], "source_month string"), store.months_path)
     return store.gold()
