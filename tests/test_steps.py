@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonemart import schemas
 from zonemart.operators.complaints import latest_by_key
-from zonemart.plans import mart_jobs
+from zonemart.plans import complaint_jobs, ingest_jobs, mart_jobs, stream_jobs
 from zonemart.sources import complaint_pages, landing, scans
 from zonemart.sources import weather_payloads as wp
 from zonemart.sources.tables import KeyedTable, batch_numbers
@@ -132,3 +132,27 @@ def test_a_lone_absent_month_fails(spark, data_root, scratch):
     trips = scans.read_table(spark, f"{data_root}/sf0.001/trip_records.parquet", schemas.TRIP_RECORD_SCHEMA)
     row = landing.land_trip_months(spark, trips, scratch, ["2031-03"]).first()
     assert (row.status, row.rows_landed) == ("failed", 0)
+
+
+def test_jobs_continue_in_their_output_folder(spark, data_root, scratch):
+    data_dir = f"{data_root}/odd"
+    first, again = (ingest_jobs.land_trip_months(spark, data_dir, f"{scratch}/land").collect() for _ in range(2))
+    assert {row.status for row in first} == {"skipped", "landed", "failed"}
+    assert {row.status for row in again} == {"skipped", "failed"}
+    for job in (
+        complaint_jobs.latest_complaint_by_key,
+        mart_jobs.incremental_gold_refresh,
+        stream_jobs.stream_trips_hourly,
+        stream_jobs.stream_complaints_latest,
+    ):
+        rows = job(spark, data_dir, f"{scratch}/{job.__name__}").count()
+        files = _parquet_files(f"{scratch}/{job.__name__}")
+        assert job(spark, data_dir, f"{scratch}/{job.__name__}").count() == rows > 0
+        assert _parquet_files(f"{scratch}/{job.__name__}") == files
+
+
+def test_only_valid_trips_reach_the_hourly_table(spark, data_root, scratch):
+    data_dir = f"{data_root}/odd"
+    mart_jobs.invalid_trip_quarantine(spark, data_dir, scratch)
+    hourly = spark.read.parquet(f"{scratch}/silver_taxi_hourly")
+    assert hourly.agg(F.sum("trips")).first()[0] == mart_jobs.valid_trips(spark, data_dir).count()

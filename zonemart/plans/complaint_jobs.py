@@ -73,9 +73,9 @@ def upsert_latest_complaints(records: DataFrame, table_path: str) -> DataFrame:
     return table.read()
 
 
-def latest_complaint_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_complaint_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current version of every complaint, the most recently closed version winning."""
-    return upsert_latest_complaints(_records(spark, data_dir), new_run_dir(spark, "latest_complaints"))
+    return upsert_latest_complaints(_records(spark, data_dir), out_dir or new_run_dir(spark, "latest_complaints"))
 
 
 EARLIEST_COMPLAINTS_SQL = """WITH c AS (
@@ -119,9 +119,9 @@ WHERE (contains(upper(r.complaint_type), 'NOISE') OR contains(upper(r.complaint_
   AND TRY_CAST(r.created_date AS TIMESTAMP) < TIMESTAMP '2024-01-01'"""
 
 
-def ingest_complaint_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_complaint_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Themed complaint records of late 2023 from landed JSON pages; unreadable pages quarantined."""
-    out = new_run_dir(spark, "ingest_complaint_pages")
+    out = out_dir or new_run_dir(spark, "ingest_complaint_pages")
     kept = complaint_pages.ingest_pages(
         _pages(spark, data_dir), f"{out}/complaints", f"{out}/quarantine", config.MART_START, config.MART_END
     )

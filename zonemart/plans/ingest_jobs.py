@@ -13,11 +13,11 @@ from zonemart.sources import weather_payloads as wp
 LANDING_MONTHS = ("2023-10", "2023-11", "2023-12", "2024-03")
 
 
-def land_trip_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_trip_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the requested trip months into a fresh store, skipping months already landed."""
     trips = scans.read_table(spark, scans.table_path(data_dir, "trip_records"), schemas.TRIP_RECORD_SCHEMA)
     landed = scans.read_table(spark, scans.table_path(data_dir, "landed_months"), schemas.LANDED_MONTHS_SCHEMA)
-    dest = new_run_dir(spark, "trip_store")
+    dest = out_dir or new_run_dir(spark, "trip_store")
     return landing.land_trip_months(spark, trips, dest, LANDING_MONTHS, landed, overwrite=False)
 
 
@@ -72,7 +72,7 @@ SELECT payload_id, CAST(i AS INTEGER) AS position,
 FROM pos"""
 
 
-def ingest_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_weather_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten accepted weather payloads into hourly rows and land them per requested range."""
-    out = new_run_dir(spark, "ingest_weather_payloads")
+    out = out_dir or new_run_dir(spark, "ingest_weather_payloads")
     return wp.ingest_payloads(_payloads(spark, data_dir), f"{out}/weather", f"{out}/quarantine")

@@ -14,9 +14,9 @@ GATE_KEYS = ("hour", "zone_id")
 EXTENDED_MEASURES = ("trips", "revenue", "borough_complaints_total", "borough_trips_total")
 EXTENDED_KEYS = ("hour", "zone_id")
 
-def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report of the basic mart's quality gate over all rows, written before any failure is raised."""
-    out = new_run_dir(spark, "quality_gate_gold")
+    out = out_dir or new_run_dir(spark, "quality_gate_gold")
     report = quality.gate_report(mart_jobs.gold_basic_table(spark, data_dir), GATE_NONNEGATIVE, GATE_KEYS)
     return sinks.materialize_table(report, f"{out}/report")
 

@@ -19,36 +19,36 @@ def _landed(data_dir: str, table: str) -> str:
     return f"{data_dir}/{{{table}}}.parquet"
 
 
-def stream_trips_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trips_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly zone trip table maintained from the trip-record stream."""
-    run = new_run_dir(spark, "stream_trips_hourly")
+    run = out_dir or new_run_dir(spark, "stream_trips_hourly")
     streams.maintain_trips_hourly(
         spark, _landed(data_dir, "trip_records"), f"{run}/table", f"{run}/checkpoint"
     )
     return streams.read_trips_hourly(spark, f"{run}/table")
 
 
-def stream_borough_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_borough_complaints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Themed complaint totals per hour and borough maintained from the complaint stream."""
-    run = new_run_dir(spark, "stream_borough_complaints")
+    run = out_dir or new_run_dir(spark, "stream_borough_complaints")
     streams.maintain_borough_complaints(
         spark, _landed(data_dir, "complaint_records"), f"{run}/table", f"{run}/checkpoint"
     )
     return streams.read_borough_complaints(spark, f"{run}/table")
 
 
-def stream_complaints_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_complaints_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current version of every complaint, upserted by request number as versions stream in."""
-    run = new_run_dir(spark, "stream_complaints_latest")
+    run = out_dir or new_run_dir(spark, "stream_complaints_latest")
     streams.maintain_latest_complaints(
         spark, _landed(data_dir, "complaint_records"), f"{run}/table", f"{run}/checkpoint"
     )
     return streams.read_latest_complaints(spark, f"{run}/table")
 
 
-def stream_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly observations of accepted weather payloads, flattened as payloads stream in."""
-    run = new_run_dir(spark, "stream_weather_payloads")
+    run = out_dir or new_run_dir(spark, "stream_weather_payloads")
     streams.maintain_weather_payloads(
         spark, _landed(data_dir, "weather_payloads"), f"{run}/observations", f"{run}/quarantine", f"{run}/checkpoint"
     )
