@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.odd_rows import SCHEMA, documents
 from zonemart.llm.components import connected_components
@@ -68,6 +69,17 @@ def test_many_runs_around_one_anchor(spark):
     check_strings(remove_repeated_strings(docs).collect(), rows)
 
 
+def test_many_texts_without_an_id_of_their_own(spark):
+    """Thousands of texts, made up for the test, that have no id or share one."""
+    passage = " ".join(f"{i * i}" for i in range(30))
+    texts = [f"{i * 7919:x} " * 3 + (passage if i % 3 == 0 else f"{i * 104729:x}-" * 20) for i in range(9000)]
+    docs = spark.createDataFrame([(5 if i % 2 else None, text) for i, text in enumerate(texts)], "doc_id long, text string").repartition(6)
+    in_order = docs.selectExpr("text", "doc_id", "xxhash64(text) as key").orderBy(F.asc_nulls_first("doc_id"), "key").collect()
+    expected = without_repeats([(i, row.text) for i, row in enumerate(in_order)])
+    result = remove_repeated_strings(docs).collect()
+    assert Counter((row.doc_id, bytes(row.kept)) for row in result) == Counter((row.doc_id, expected[i][0]) for i, row in enumerate(in_order))
+
+
 def without_repeated_lines(rows):
     seen, out = {}, {}
     for doc_id, text, *_ in sorted(rows, key=order):

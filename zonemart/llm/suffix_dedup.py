@@ -1,10 +1,9 @@
 """Removing long byte strings that an earlier text already has.
 
-The method is bucket-pointer refinement of suffixes, spread over tasks. A bucket holds the
-positions whose next bytes are equal and is named by a number that depends on those bytes
-alone. The bucket of a position for 2h bytes follows from its bucket for h bytes and that of
-the position h further on, so each level reuses the one before. A bucket with one member is
-settled and goes no further.
+A bucket holds the positions whose next bytes are equal and is named by a number that depends
+on those bytes alone. The bucket of a position for 2h bytes follows from its bucket for h bytes
+and that of the position h further on, so each level reuses the one before. Every task names
+all its positions this way, without sorting them.
 
 Most positions need no row of their own. Of every string of LENGTH bytes, the GRAM-byte
 string with the smallest bucket number inside it is its anchor. Equal strings have equal
@@ -26,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemart.llm.hashing import BASE, BYTE_VALUES, mixed, text_bytes
@@ -35,8 +34,6 @@ from zonemart.llm.tables import ship_package, stored, text_key
 LENGTH = 100
 GRAM = 32
 WIDE = 64
-# Bits of a place that hold the position; the others tell apart texts with the same doc_id.
-START_BITS = 40
 # With more different runs than this in one batch, an anchor's runs are known to need
 # refinement; only two of them are still sent, to tell other batches.
 FEW_RUNS = 8
@@ -111,20 +108,14 @@ def _rows(*parts: tuple) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["bucket", "content", "doc", "place", "n", "state"])
 
 
-def _in_order(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Documents and place offsets of a batch, and the order of its rows by both."""
-    doc, offset = batch.column("doc").to_numpy(), batch.column("offset").to_numpy()
-    return doc, offset, np.lexsort((offset, doc))
-
-
 def _anchored_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        doc, offset, order = _in_order(batch)
+        doc = batch.column("doc").to_numpy()
         texts, found = text_bytes(batch.column("text")), []
-        for row in order:
+        for row in np.argsort(doc):
             if len(texts[row]) >= LENGTH:
                 bucket, content, start, n = runs(texts[row])
-                found.append((bucket, content, np.full(len(n), doc[row]), start + offset[row], n))
+                found.append((bucket, content, np.full(len(n), doc[row]), start, n))
         if not found:
             continue
         bucket, content, doc, place, n = (np.concatenate(column) for column in zip(*found, strict=True))
@@ -143,11 +134,11 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        doc, offset, order = _in_order(batch)
+        doc = batch.column("doc").to_numpy()
         texts, ranges, found = text_bytes(batch.column("text")), batch.column("ranges"), []
-        for row in order:
+        for row in np.argsort(doc):
             starts = _starts(ranges[row])
-            found.append((buckets(texts[row])[1][starts], np.full(len(starts), doc[row]), starts + offset[row]))
+            found.append((buckets(texts[row])[1][starts], np.full(len(starts), doc[row]), starts))
         if not found:
             continue
         string, doc, place = (np.concatenate(column) for column in zip(*found, strict=True))
@@ -187,15 +178,26 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _ranges(rows: DataFrame) -> DataFrame:
-    """(of_doc, of_offset, ranges): a flat list of (first start, number of starts) for each text."""
-    start = F.col("place").bitwiseAND((1 << START_BITS) - 1)
-    return rows.groupBy(F.col("doc").alias("of_doc"), (F.col("place") - start).alias("of_offset")).agg(
-        F.flatten(F.collect_list(F.array(start, F.col("n")))).alias("ranges")
-    )
+    """(of_doc, ranges): a flat list of (first start, number of starts) for each text."""
+    pairs = F.flatten(F.collect_list(F.array("place", "n")))
+    return rows.groupBy(F.col("doc").alias("of_doc")).agg(pairs.alias("ranges"))
 
 
-def _same_text() -> Column:
-    return (F.col("doc") == F.col("of_doc")) & (F.col("offset") == F.col("of_offset"))
+def _numbered(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, doc): a number for each document in the order of doc_id, null first.
+
+    The number is the doc_id itself unless an id is null or repeated. Then texts with equal ids
+    are told apart by a 64-bit hash and lie in its order.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if texts.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return texts.withColumn("doc", F.col("doc_id"))
+    order = F.asc_nulls_first("of_id"), F.asc("of_key")
+    keys = texts.select(F.col("doc_id").alias("of_id"), text_key().alias("of_key")).distinct()
+    in_order = keys.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = stored(in_order.withColumn("doc", F.monotonically_increasing_id()), "numbers")
+    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (text_key() == F.col("of_key"))
+    return texts.join(numbers, same).select("doc_id", "text", "doc")
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
@@ -209,11 +211,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     Only doc_id and text are read.
     """
     ship_package(docs.sparkSession)
-    offset = F.shiftleft(text_key().bitwiseAND((1 << 62 - START_BITS) - 1), START_BITS)
-    texts = docs.select(
-        "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"), offset.alias("offset"), "text"
-    )
-    long_texts = texts.select("doc", "offset", "text").where(F.octet_length("text") >= LENGTH)
+    texts = _numbered(docs)
+    long_texts = texts.select("doc", "text").where(F.octet_length("text") >= LENGTH)
 
     found = long_texts.mapInArrow(_anchored_runs, RUNS)
     shared = F.col("state") >= WITNESS
@@ -239,8 +238,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     )
 
     strings = (
-        long_texts.join(_ranges(marks.where(F.col("state") != REMOVED)), _same_text())
-        .select("doc", "offset", "text", "ranges")
+        long_texts.join(_ranges(marks.where(F.col("state") != REMOVED)), F.col("doc") == F.col("of_doc"))
+        .select("doc", "text", "ranges")
         .mapInArrow(_single_strings, RUNS)
     )
     new = F.col("state") == PROBE
@@ -256,7 +255,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
 
     removed = marks.where(F.col("state") == REMOVED).select("doc", "place", "n").unionByName(repeats)
     return (
-        texts.join(_ranges(removed), _same_text(), "left")
+        texts.join(_ranges(removed), F.col("doc") == F.col("of_doc"), "left")
         .select("doc_id", "text", "ranges")
         .mapInArrow(_without, "doc_id bigint, spans array<struct<from:bigint,to:bigint>>, kept binary")
     )
