@@ -12,7 +12,7 @@ import json
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -47,9 +47,9 @@ PARTS = re.compile(
     rf"|.+?(?:(?<=\S)(?=[ \n])|(?<=[{LETTERS}])(?=[\x00-\x60\x7B-\x7F])|\Z))",
     re.DOTALL,
 )
-# Parts whose ids a Python worker remembers.
-WORD_CACHE = 800_000
-# Texts whose new parts are encoded together.
+# Words and parts whose ids a Python worker remembers.
+WORD_CACHE, PART_CACHE = 1_000_000, 600_000
+# Texts encoded together.
 TEXTS_AT_ONCE = 50
 
 SHARDS = "part int, shard int, path string, n_ids bigint, n_documents bigint"
@@ -176,45 +176,58 @@ def splits_words(tokenizer_json: str) -> bool:
     return cut.get("pattern") == {"Regex": WORDS} and spell.get("type") == "ByteLevel" and steps == ["NFC", "Replace", "Lowercase"]
 
 
+class Remembered(dict):
+    """Values that are made when they are first asked for."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.make(key)
+        return value
+
+
 class TextEncoder:
     """Ids of texts as little-endian 4-byte numbers.
 
-    For a tokenizer that splits_words, by_word encodes each different part of the texts once and
-    puts the ids of a text together from those.
+    For a tokenizer that splits_words, by_word looks up the words between blanks. New ones are
+    put together from their parts, of which each is encoded once.
     """
 
     def __init__(self, tokenizer_json: str, by_word: bool):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.by_word, self.known = by_word, {}
+        self.by_word = by_word
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.spelling = str.maketrans(dict(enumerate(byte_characters())))
+        self.parts = Remembered(self._part)
+        self.words = Remembered(lambda word: b"".join(map(self.parts.__getitem__, PARTS.findall(word))))
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _learn(self, parts: set[str]) -> None:
-        """Remember the ids of new parts; a single word needs no further cutting."""
-        words = [part for part in parts if ONE_WORD.fullmatch(part)]
-        for word in words:
-            tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.spelling))
-            self.known[word] = np.array([token.id for token in tokens], "<u4").tobytes()
-        others = list(parts.difference(words))
-        self.known.update(zip(others, self._whole(others), strict=True))
+    def _part(self, part: str) -> bytes:
+        if not ONE_WORD.fullmatch(part):
+            return self._whole([part])[0]
+        # A single word needs no further cutting.
+        tokens = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.spelling))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._whole(texts)
-        lower = [text.encode().lower().decode() for text in texts]
-        # The names of special tokens hold letters and signs, which the parts would tear apart.
-        named = {i for i, text in enumerate(lower) if any(token in text for token in self.special)}
-        split = [[] if i in named else PARTS.findall(text) for i, text in enumerate(lower)]
-        if len(self.known) > WORD_CACHE:
-            self.known = {}
-        self._learn(set().union(*split).difference(self.known))
-        encoded = [b"".join(map(self.known.__getitem__, parts)) for parts in split]
-        for i in named:
-            (encoded[i],) = self._whole([texts[i]])
+        for remembered, most in ((self.words, WORD_CACHE), (self.parts, PART_CACHE)):
+            if len(remembered) > most:
+                remembered.clear()
+        encoded = []
+        for text in texts:
+            lower = text.encode().lower().decode()
+            # The names of special tokens hold letters and signs, which the parts would tear apart.
+            if any(token in lower for token in self.special):
+                encoded += self._whole([text])
+            else:
+                encoded.append(b"".join(map(self.words.__getitem__, lower.replace("\n", " ").split(" "))))
         return encoded
 
 
