@@ -19,7 +19,9 @@ from zonemart.sources import complaint_pages
     (city_reports.zone_supply_balance, city_reports.ZONE_SUPPLY_BALANCE_SQL),
     (city_reports.input_coverage_by_day, city_reports.INPUT_COVERAGE_BY_DAY_SQL),
     (complaint_jobs.backfill_complaint_ranges, complaint_jobs.BACKFILL_COMPLAINT_RANGES_SQL),
-], ids=["supply", "coverage", "backfill"])
+    (city_reports.zone_pair_rides, city_reports.ZONE_PAIR_RIDES_SQL),
+    (city_reports.demand_spikes, city_reports.DEMAND_SPIKES_SQL),
+], ids=["supply", "coverage", "backfill", "rides", "spikes"])
 def test_report_matches_sql(spark, data_root, folder, job, sql):
     assert assert_same_rows(job(spark, f"{data_root}/{folder}"), sql, f"{data_root}/{folder}") > 0
 
@@ -124,3 +126,14 @@ def test_each_range_replaces_only_itself(spark, scratch):
     assert last == whole
     assert spark.read.parquet(f"{scratch}/in_turn_rejects").count() == 1
     assert request(pages.where("page_id = 0"), [third], "in_turn") == [row for row in whole if row[0] != third[1]]
+
+
+def test_no_spikes_in_weeks_that_repeat(spark, data_root):
+    """Trips made up for the test: the same every week, but for one long night."""
+    hours = city_reports.features.hour_spine(spark, "2023-10-01", "2023-12-03")
+    panel = hours.select(F.lit(7).alias("zone_id"), "hour", (F.hour("hour") * F.weekday("hour")).alias("trips"))
+    zones = marts.load_inputs(spark, f"{data_root}/odd").zones
+    assert city_reports.spikes(panel, zones).count() == 0
+    night = F.col("hour").between("2023-11-04 22:00:00", "2023-11-05 01:00:00")
+    (row,) = city_reports.spikes(panel.withColumn("trips", F.col("trips") + F.when(night, 6).otherwise(0)), zones).collect()
+    assert (row.start_hour, row.hours) == (dt.datetime(2023, 11, 4, 22), 4)

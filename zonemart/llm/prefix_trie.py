@@ -228,7 +228,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     shared = rows.where("path is not null and ids is null").groupBy("path").agg(
         F.first("parent").alias("parent"), F.min("conv_id").alias("conv_id"), F.first("depth").alias("depth"),
         F.first("turn_bytes").alias("turn_bytes"), *sums, F.lit(None).cast("long").alias("parent_conv_id"),
-    )
+    )
     merged = stored(shared.coalesce(1).mapInArrow(_merge_shared, MERGED_ROWS), "trie_shared")
 
     pieces = rows.where("ids is not null").select("path", "first_id", "ids")

@@ -203,3 +203,98 @@ def shift_ranking(scored: DataFrame, start: str = config.MART_START, end: str =
 def zone_shift_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones where a driver can expect most in each hour of the week."""
     return shift_ranking(score_jobs.scored_stand_in(spark, data_dir, "zone_shift_ranking"))
+
+
+ZONE_PAIR_RIDES_SQL = f"""WITH {mart_jobs.VALID_TRIPS_CTE}, rides AS (
+  SELECT *, date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 60e6 AS minutes,
+    CASE WHEN hour(tpep_pickup_datetime) BETWEEN 6 AND 19 THEN 0 ELSE 1 END AS is_night
+  FROM valid_trips WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND tpep_dropoff_datetime > tpep_pickup_datetime
+)
+SELECT PULocationID AS pickup_zone_id, DOLocationID AS dropoff_zone_id, is_night, count(*) AS trips,
+  quantile_cont(minutes, 0.5) AS median_minutes, quantile_cont(minutes, 0.9) AS p90_minutes,
+  quantile_cont(trip_distance, 0.5) AS median_miles, quantile_cont(total_amount, 0.5) AS median_amount
+FROM rides GROUP BY ALL"""
+
+
+def pair_rides(trips: DataFrame) -> DataFrame:
+    """Median duration, distance and amount of valid rides between every two zones, by day and by night.
+
+    Percentiles are exact. Tasks first count equal values, so a busy pair sends one entry for each
+    different value.
+    """
+    minutes = F.timestamp_diff("MICROSECOND", "tpep_pickup_datetime", "tpep_dropoff_datetime") / 60e6
+    hour = F.hour("tpep_pickup_datetime")
+    rides = filter_valid_trips(trips).where("PULocationID is not null and DOLocationID is not null and tpep_dropoff_datetime > tpep_pickup_datetime")
+    return (
+        rides.withColumns({"minutes": minutes, "is_night": F.when((hour >= 20) | (hour < 6), 1).otherwise(0)})
+        .groupBy(F.col("PULocationID").alias("pickup_zone_id"), F.col("DOLocationID").alias("dropoff_zone_id"), "is_night")
+        .agg(
+            F.count("*").alias("trips"),
+            F.percentile("minutes", 0.5).alias("median_minutes"),
+            F.percentile("minutes", 0.9).alias("p90_minutes"),
+            F.percentile("trip_distance", 0.5).alias("median_miles"),
+            F.percentile("total_amount", 0.5).alias("median_amount"),
+        )
+    )
+
+
+def zone_pair_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a ride between two zones usually takes and costs."""
+    return pair_rides(marts.load_inputs(spark, data_dir, extended=False).trips)
+
+
+DEMAND_SPIKES_SQL = f"""WITH {mart_jobs.VALID_TRIPS_CTE}, counted AS (
+  SELECT PULocationID AS zone_id, date_trunc('hour', tpep_pickup_datetime) AS hour, count(*) AS n FROM valid_trips
+  WHERE PULocationID IS NOT NULL AND tpep_pickup_datetime >= TIMESTAMP '2023-10-01' AND tpep_pickup_datetime < TIMESTAMP '2024-01-01'
+  GROUP BY ALL
+), panel AS (
+  SELECT z.zone_id, h.hour, COALESCE(n, 0) AS trips
+  FROM (SELECT DISTINCT zone_id FROM counted) z
+  CROSS JOIN (SELECT unnest(generate_series(TIMESTAMP '2023-10-01', TIMESTAMP '2023-12-31 23:00:00', INTERVAL 1 HOUR)) AS hour) h
+  LEFT JOIN counted c ON c.zone_id = z.zone_id AND c.hour = h.hour
+), usual AS (
+  SELECT *, median(trips) OVER (PARTITION BY zone_id, isodow(hour), hour(hour)) AS usual FROM panel
+), spread AS (
+  SELECT *, greatest(1, median(abs(trips - usual)) OVER (PARTITION BY zone_id, isodow(hour), hour(hour))) AS spread FROM usual
+), spikes AS (
+  SELECT *, hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY zone_id ORDER BY hour) AS stretch
+  FROM spread WHERE trips > usual + 5 * spread
+)
+SELECT zone_id, any_value(Borough) AS borough, any_value(Zone) AS zone_name, min(hour) AS start_hour, max(hour) AS end_hour,
+  count(*) AS hours, CAST(sum(trips) AS BIGINT) AS trips, sum(usual) AS usual_trips
+FROM spikes LEFT JOIN zone_lookup ON LocationID = zone_id GROUP BY zone_id, stretch"""
+
+
+def spikes(panel: DataFrame, zones: DataFrame, factor: float = 5) -> DataFrame:
+    """Stretches of hours in which a zone has far more trips than usual for the weekday and hour.
+
+    panel has (zone_id, hour, trips) without gaps. Usual is the median of the same zone, weekday
+    and hour of day; an hour is a spike when it exceeds that by more than `factor` times the
+    median deviation, taken as 1 at least. Spike hours without a gap between them are one row.
+    """
+    alike = Window.partitionBy("zone_id", F.weekday("hour"), F.hour("hour"))
+    marked = (
+        panel.select("zone_id", "hour", "trips")
+        .withColumn("usual", F.percentile("trips", 0.5).over(alike))
+        .withColumn("spread", F.greatest(F.lit(1.0), F.percentile(F.abs(F.col("trips") - F.col("usual")), 0.5).over(alike)))
+        .where(F.col("trips") > F.col("usual") + factor * F.col("spread"))
+    )
+    place = F.row_number().over(Window.partitionBy("zone_id").orderBy("hour"))
+    stretches = (
+        marked.withColumn("stretch", F.timestamp_add("HOUR", -place, "hour"))
+        .groupBy("zone_id", "stretch")
+        .agg(
+            F.min("hour").alias("start_hour"), F.max("hour").alias("end_hour"), F.count("*").alias("hours"),
+            F.sum("trips").alias("trips"), F.sum("usual").alias("usual_trips"),
+        )
+    )
+    names = zones.select(F.col("zone_id").alias("lookup_id"), "borough", "zone_name")
+    return stretches.join(names, F.col("zone_id") == F.col("lookup_id"), "left").select(
+        "zone_id", "borough", "zone_name", "start_hour", "end_hour", "hours", "trips", "usual_trips"
+    )
+
+
+def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusual demand per zone, such as events that no calendar lists."""
+    panel = mart_jobs.gap_filled_zone_panel(spark, data_dir)
+    return spikes(panel, scans.scan_zone_lookup(spark, scans.table_path(data_dir, "zone_lookup")))

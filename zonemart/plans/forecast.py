@@ -60,7 +60,7 @@ def forecast_inputs(panel: DataFrame, inputs: marts.MartInputs, end: str = confi
         *[F.avg("trips").over(last(n)).alias(f"mean{n}_trips") for n in MEAN_HOURS],
         F.lag("complaints").over(past).alias("lag1_complaints"), F.avg("complaints").over(last(24)).alias("mean24_complaints"),
         *[F.lag(name).over(past).alias(f"lag1_{name}") for name in WEATHER],
-    )
+    )
 
 
 def fit_forecast(rows: DataFrame, before: str, params: dict | None = None) -> models.FittedModel:
