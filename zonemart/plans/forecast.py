@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,9 @@ log = logging.getLogger("zonemart")
 
 # The last fifth of the hours from config.MART_START to config.MART_END begins here.
 FORECAST_START = "2023-12-13 14:00:00"
+# Mondays that begin the weeks of the backtest.
+BACKTEST_WEEKS = ("2023-12-04 00:00:00", "2023-12-11 00:00:00", "2023-12-18 00:00:00", "2023-12-25 00:00:00")
+WEEK_HOURS = 168
 TRIP_LAGS = (1, 2, 3, 24, 168)
 MEAN_HOURS = (24, 168)
 WEATHER = ("temp_c", "precip_mm", "snow_mm")
@@ -95,3 +100,38 @@ def zone_trips_next_hour_forecast(
     error = models.holdout_mae(forecast.where("trips is not null"), "trips", "pred_trips", model.train_mean).first()
     log.info("next-hour forecast: mean absolute error %.4f over %d rows (mean predictor %.4f)", error.mae or 0, error.n_test, error.baseline_mae or 0)
     return forecast
+
+
+def backtest(rows: DataFrame, weeks: tuple[str, ...] = BACKTEST_WEEKS, params: dict | None = None) -> DataFrame:
+    """Errors of the next-hour forecast in each week, from a model fitted on the hours before it.
+
+    rows are forecast_inputs. Beside the model's errors stand those of repeating the trips of a
+    week earlier and of the mean trips of all hours before the week. The fits run side by side.
+    """
+
+    def errors(week: str) -> DataFrame:
+        model = fit_forecast(rows, week, params)
+        mean = rows.where(F.col("hour") < ntz(week)).agg(F.avg("trips")).first()[0]
+        inside = (F.col("hour") >= ntz(week)) & (F.col("hour") < F.timestamp_add("HOUR", F.lit(WEEK_HOURS), ntz(week)))
+        scored = model.transform(rows.where(inside), fill_zero=True)
+        miss = lambda forecast: F.col("trips") - forecast
+        rmse = lambda forecast: F.sqrt(F.avg(miss(forecast) ** 2))
+        repeated = F.col(f"lag{WEEK_HOURS}_trips")
+        return scored.agg(
+            F.count("*").alias("panel_rows"),
+            F.avg(F.abs(miss(F.col("pred_trips")))).alias("mae"), rmse(F.col("pred_trips")).alias("rmse"),
+            F.avg(F.abs(miss(repeated))).alias("last_week_mae"), rmse(repeated).alias("last_week_rmse"),
+            rmse(F.lit(mean)).alias("mean_rmse"),
+        ).select(ntz(week).alias("week_start"), "*")
+
+    with ThreadPoolExecutor(len(weeks)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(errors, weeks))
+
+
+def weekly_forecast_backtest(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
+    """Whether the next-hour forecast beats repeating last week's trips, over the last four weeks of 2023."""
+    rows = forecast_rows(spark, data_dir, new_run_dir(spark, "weekly_forecast_backtest"))
+    if rows.isEmpty():
+        numbers = ", ".join(f"{name} double" for name in ("mae", "rmse", "last_week_mae", "last_week_rmse", "mean_rmse"))
+        return spark.createDataFrame([], f"week_start timestamp_ntz, panel_rows bigint, {numbers}")
+    return backtest(rows, params=params)
