@@ -156,6 +156,21 @@ def test_families_of_several_blocks(spark, monkeypatch):
     assert result == groups(rows)
 
 
+def test_a_common_template_makes_no_family(spark, monkeypatch):
+    """Made-up pages that share a third of their shingles, two of them with a near copy."""
+    import zonemart.llm.near_dedup as near_dedup
+
+    monkeypatch.setattr(near_dedup, "BLOCK_SIGNATURES", 20)
+    template = " ".join(f"menu{i}" for i in range(110))
+    rows = [(i, f"{template} " + " ".join(f"page{i}-{j}" for j in range(90))) for i in range(400)]
+    rows += [(1000 + i, f"{rows[i][1]} printed version") for i in (7, 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    sketches = near_dedup.sketches(docs).withColumnRenamed("doc_id", "node")
+    assert {row.node for row in near_dedup._families(sketches).collect()} == {7, 300, 1007, 1300}
+    result = {row.doc_id: (row.n_shingles, row.component_id, row.kept) for row in near_duplicates(docs).collect()}
+    assert result == groups(rows)
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 70), (70, 50), (80, 80), (None, 3), (99, 90)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()

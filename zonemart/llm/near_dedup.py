@@ -1,9 +1,9 @@
 """Near-duplicate documents by MinHash, confirmed on full shingle sets.
 
 Documents with equal shingle sets are one node. Many universal hash minima, cut into bands,
-bring similar nodes into common buckets; nodes that buckets connect form a family. Within a
-family, signatures are compared first and the pairs they leave are confirmed on the full
-sets. Connected components of the confirmed links are the groups of near duplicates.
+bring similar nodes into common buckets. Within each bucket, signatures are compared; nodes
+with similar signatures form a family, whose pairs are confirmed on the full sets. Connected
+components of the confirmed links are the groups of near duplicates.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from zonemart.llm.components import connected_components
 from zonemart.llm.hashing import mixed, text_bytes, word_hashes
@@ -27,6 +28,8 @@ MINIMA = BANDS * BAND_ROWS
 MIN_AGREEMENT = 0.6
 # Larger families are compared block by block.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 700, 400_000
+# So are the signatures of larger buckets.
+BLOCK_SIGNATURES = 4_000
 MATRIX_COLUMNS = 8_192
 
 _random = np.random.default_rng(20_240_501)
@@ -56,23 +59,50 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, buckets): two sums identify the set, buckets are its bands."""
+    """(doc_id, n_shingles, set_a, set_b, buckets, signature) of every document.
+
+    Two sums identify the set, buckets are its bands, and the signature is a byte of each minimum.
+    """
 
     def sketch(texts: pa.Array) -> list[list]:
         rows = []
         for text in text_bytes(texts):
             shingles = shingle_set(text)
             if not len(shingles):
-                rows.append((0, 0, 0, []))
+                rows.append((0, 0, 0, [], b""))
                 continue
+            low = minima(shingles)
             bands = np.arange(BANDS, dtype=np.uint64)
-            for row in minima(shingles).reshape(BANDS, BAND_ROWS).T:
+            for row in low.reshape(BANDS, BAND_ROWS).T:
                 bands = mixed(bands + row)
             sums = mixed(shingles + np.uint64(1)).sum(), mixed(shingles + np.uint64(2)).sum()
-            rows.append((len(shingles), *(int(s.astype(np.int64)) for s in sums), bands.view(np.int64)))
-        return [list(column) for column in zip(*rows, strict=True)] or [[], [], [], []]
+            rows.append((len(shingles), *(int(s.astype(np.int64)) for s in sums), bands.view(np.int64), low.astype(np.uint8).tobytes()))
+        return [list(column) for column in zip(*rows, strict=True)] or [[], [], [], [], []]
+
+    return map_texts(docs, "n_shingles bigint, set_a bigint, set_b bigint, buckets array<bigint>, signature binary", sketch)
 
-    return map_texts(docs, "n_shingles bigint, set_a bigint, set_b bigint, buckets array<bigint>", sketch)
+
+def similar_signatures(members: pa.Table) -> pa.Table:
+    """Links (a, b) that connect all members whose signatures agree, directly or through others.
+
+    members holds node and signature. Each node found is compared with those not found yet, so
+    a bucket of near copies costs little more than one comparison for each.
+    """
+    rest = members.column("node").to_numpy()
+    signatures = np.frombuffer(b"".join(members.column("signature").to_pylist()), np.uint8).reshape(-1, MINIMA)
+    found, a, b = [], [], []
+    while len(rest):
+        if not found:
+            found.append((rest[0], signatures[0]))
+            rest, signatures = rest[1:], signatures[1:]
+        node, signature = found.pop()
+        near = np.count_nonzero(signatures == signature, axis=1) >= MIN_AGREEMENT * MINIMA
+        if near.any():
+            found.extend(zip(rest[near], signatures[near], strict=True))
+            a.extend(rest[near])
+            b.extend([node] * int(near.sum()))
+            rest, signatures = rest[~near], signatures[~near]
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def confirmed_links(members: pa.Table) -> pa.Table:
@@ -83,15 +113,6 @@ def confirmed_links(members: pa.Table) -> pa.Table:
     """
     nodes = members.column("node").to_numpy()
     sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in members.column("shingles")]
-    signatures = np.array([minima(s) for s in sets])
-    agreement = np.zeros((len(nodes), len(nodes)), np.uint8)
-    for column in signatures.T:
-        agreement += column[:, None] == column[None, :]
-    similar = np.flatnonzero((agreement >= MIN_AGREEMENT * MINIMA).sum(axis=1) > 1)
-    nodes, sets = nodes[similar], [sets[i] for i in similar]
-    empty = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-    if not len(nodes):
-        return empty
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, code, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -115,14 +136,35 @@ def confirmed_links(members: pa.Table) -> pa.Table:
             break
         least = lower
     moved = least != nodes
-    return pa.table({"a": nodes[moved], "b": least[moved]}) if moved.any() else empty
+    return pa.table({"a": nodes[moved], "b": least[moved]})
+
+
+def _in_blocks(members: DataFrame, group: str) -> GroupedData:
+    """Deal the nodes of each group into n_blocks blocks, every two of which meet in one task."""
+    own = F.pmod(F.xxhash64("node"), "n_blocks").cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda b: (b != F.col("own")) | (F.col("n_blocks") == 1))
+    placed = members.withColumn("own", own).withColumn("other", F.explode(others))
+    return placed.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("own", "other", "n_blocks").groupBy(group, "i", "j")
 
 
 def _families(nodes: DataFrame) -> DataFrame:
-    """(node, family, n_blocks) for nodes (node, n_shingles, buckets) that share a bucket with others."""
+    """(node, family, n_blocks) for nodes whose signature is similar to another's in a common bucket.
+
+    Near copies share most of their buckets. Of buckets with the same members only one is
+    searched, so signatures travel once per different company, not once per band.
+    """
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
-    hubs = placed.groupBy(F.col("bucket").alias("of")).agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b != last")
-    links = placed.join(hubs, F.col("bucket") == F.col("of")).where("node != b").select(F.col("node").alias("a"), "b")
+    shared = (
+        placed.groupBy("bucket")
+        .agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("node") % 2**40).alias("members"))
+        .where("low != high")
+    )
+    searched = shared.groupBy("low", "high", "n", "members").agg(F.min("bucket").alias("of"))
+    members = placed.join(searched, F.col("bucket") == F.col("of")).select(
+        F.col("node").alias("member"), "bucket", F.ceil(F.col("n") / BLOCK_SIGNATURES).cast("int").alias("n_blocks")
+    )
+    signed = members.join(nodes.select("node", "signature"), F.col("member") == F.col("node")).drop("member")
+    links = _in_blocks(signed, "bucket").applyInArrow(similar_signatures, "a bigint, b bigint")
     families = stored(
         connected_components(links).join(nodes.select("node", "n_shingles"), "node").withColumnRenamed("component", "family"),
         "families",
@@ -148,15 +190,7 @@ def _links(docs: DataFrame, families: DataFrame) -> DataFrame:
         sets,
         keep=("node", "family", "n_blocks"),
     )
-    own = F.pmod(F.xxhash64("node"), "n_blocks").cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda b: (b != F.col("own")) | (F.col("n_blocks") == 1))
-    grouped = (
-        members.withColumn("own", own)
-        .withColumn("other", F.explode(others))
-        .select("node", "shingles", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-        .groupBy("family", "i", "j")
-    )
-    return grouped.applyInArrow(confirmed_links, "a bigint, b bigint")
+    return _in_blocks(members, "family").applyInArrow(confirmed_links, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -176,8 +210,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(sets, "sets")
     nodes = linkable.join(
         sets, (F.col("set_a") == F.col("a")) & (F.col("set_b") == F.col("b")) & (F.col("doc_id") == F.col("node"))
-    ).select("node", "n_shingles", "buckets")
-    links = _links(docs, _families(nodes))
+    ).select("node", "n_shingles", "buckets", "signature")
+    links = _links(docs, _families(stored(nodes.dropDuplicates(["node", "signature"]), "nodes")))
     components = connected_components(links).withColumnRenamed("node", "of_node")
     grouped = sets.join(components, F.col("node") == F.col("of_node"), "left").select(
         "a", "b", F.coalesce("component", "node").alias("component_id")
