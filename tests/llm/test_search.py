@@ -77,17 +77,17 @@ def test_leaks_of_the_sample_tables(spark, data_root):
 
 
 def best(vectors, k):
-    whole = {
-        i: [math.floor(256 * x) for x in v]
+    whole = [
+        (i, [math.floor(256 * x) for x in v])
         for i, v in vectors
         if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)
-    }
+    ]
     out = []
-    for query in (i for i in whole if i % 5 == 0):
-        scores = sorted(
-            (-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in whole.items() if i != query and len(v) == len(whole[query])
-        )
-        out += [(query, rank, i, -score) for rank, (score, i) in enumerate(scores[:k], 1)]
+    for row, (query, asked) in enumerate(whole):
+        if query % 5 == 0:
+            others = [(i, v) for other, (i, v) in enumerate(whole) if other != row and len(v) == len(asked)]
+            scores = sorted((-sum(a * b for a, b in zip(asked, v)), i) for i, v in others)
+            out += [(query, rank, i, -score) for rank, (score, i) in enumerate(scores[:k], 1)]
     return sorted(out)
 
 
@@ -100,11 +100,28 @@ def test_top_k(spark, shard, monkeypatch):
     vectors = [(i, [rng.gauss(0, 1) for _ in range(6)]) for i in range(300)]
     vectors += [(i, [0.5, -0.25, 1.0, 0.0, 2.0, 1.5]) for i in range(300, 380)]
     vectors += [(400, None), (405, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (410, [math.nan] * 6), (415, [math.inf] * 6), (420, [1.0, 2.0]), (421, [3.0, 1.0]), (425, []), (None, [1.0] * 6)]
+    vectors += [vectors[10], vectors[11], vectors[11]]
     table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
-    result = top_k(table.unionByName(table.where("vec_id = 10")), F.col("vec_id") % 5 == 0, k=5)
+    result = top_k(table, F.col("vec_id") % 5 == 0, k=5)
     assert sorted(tuple(row) for row in result.collect()) == best(vectors, 5)
 
 
+def test_top_k_over_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(kd_search, "SHARD_VECTORS", 60)
+    monkeypatch.setattr(kd_search, "QUERY_BLOCK", 20)
+    rng = random.Random(6)
+    vectors = [(i, [rng.gauss(0, 1) for _ in range(6)]) for i in range(300)]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    # Small tables would otherwise end in one partition, where every query meets every shard.
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        result = top_k(table, F.col("vec_id") % 5 == 0, k=5).collect()
+    finally:
+        spark.conf.unset(merge)
+    assert sorted(tuple(row) for row in result) == best(vectors, 5)
+
+
 def test_top_k_of_nothing(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert top_k(table, F.col("vec_id") % 50 == 0).count() == 0

@@ -20,21 +20,24 @@ from zonemart.llm.tables import ship_package, stored
 
 SHARD_VECTORS = 8_192
 QUERY_BLOCK = 2_048
-LEAF_VECTORS = 128
+LEAF_VECTORS = 1_024
 SCALE = 256
 # Doubles hold all whole numbers up to this one, so sums below it are exact.
 EXACT = 2.0**53
 
-HITS = "query_id bigint, vec_id bigint, score bigint"
-HITS_SCHEMA = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+HITS = "asked bigint, query_id bigint, vec_id bigint, score bigint"
+HITS_SCHEMA = pa.schema([(name, pa.int64()) for name in ("asked", "query_id", "vec_id", "score")])
 
 
 class KDTree:
-    """Vectors in leaves of at most LEAF_VECTORS; each node keeps its box and smallest id."""
+    """Vectors in leaves of at most LEAF_VECTORS; each node keeps its box and smallest id.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+    rows tells vectors with the same id apart.
+    """
+
+    def __init__(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
+        self.rows, self.ids, self.vectors = rows[order], ids[order], vectors[order]
         self.low, self.high, self.first_id, self.children, self.members = [], [], [], [], []
         if len(ids):
             self._add(np.arange(len(ids)))
@@ -59,8 +62,8 @@ class KDTree:
         """The largest inner product that a vector in the node's box can have with query."""
         return int(np.maximum(query * self.low[node], query * self.high[node]).sum())
 
-    def search(self, query: np.ndarray, own_id: int, k: int, worst: int | None) -> list[tuple[int, int]]:
-        """The k best (score, -id), without own_id and without scores below worst."""
+    def search(self, query: np.ndarray, own_row: int, k: int, worst: int | None) -> list[tuple[int, int]]:
+        """The k best (score, -id), without own_row and without scores below worst."""
         best: list[tuple[int, int]] = []
         if not len(self.ids):
             return best
@@ -78,7 +81,7 @@ class KDTree:
                 continue
             rows = self.members[node]
             scores = self.vectors[rows] @ query
-            keep = (self.ids[rows] != own_id) & (scores >= (best[0][0] if len(best) == k else -np.inf))
+            keep = (self.rows[rows] != own_row) & (scores >= (best[0][0] if len(best) == k else -np.inf))
             rows, scores = rows[keep], scores[keep]
             top = np.lexsort((self.ids[rows], -scores))[:k]
             for row, score in zip(rows[top], scores[top], strict=True):
@@ -90,12 +93,12 @@ class KDTree:
         return best
 
 
-def whole_vectors(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
-    """(vec_id, v): components as floor(SCALE * x); vectors with null or non-finite ones are left out."""
+def whole_vectors(vectors: DataFrame, vector: str = "embedding", *more: Column) -> DataFrame:
+    """(vec_id, v) and more: components as floor(SCALE * x); vectors with null or non-finite ones are left out."""
     x = F.col(vector).cast("array<double>")
     usable = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
     return vectors.where(F.col(vector).isNotNull() & F.col("vec_id").isNotNull() & usable).select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.transform(x, lambda c: F.floor(c * SCALE)).alias("v")
+        F.col("vec_id").cast("long").alias("vec_id"), F.transform(x, lambda c: F.floor(c * SCALE)).alias("v"), *more
     )
 
 
@@ -117,13 +120,12 @@ def _search_shard(k: int):
         points, wanted = _matrix(vectors.column("v")), _matrix(queries.column("query"))
         if points.dtype != wanted.dtype:
             points, wanted = points.astype(object), wanted.astype(object)
-        tree = KDTree(vectors.column("vec_id").to_numpy(), points)
+        tree = KDTree(vectors.column("row").to_numpy(), vectors.column("vec_id").to_numpy(), points)
         out = []
-        for query_id, query, worst in zip(
-            queries.column("query_id").to_pylist(), wanted, queries.column("worst").to_pylist(), strict=True
-        ):
-            out += [(query_id, -negative_id, score) for score, negative_id in tree.search(query, query_id, k, worst)]
-        columns = zip(*out, strict=True) if out else ((), (), ())
+        asked, query_ids, worsts = (queries.column(name).to_pylist() for name in ("asked", "query_id", "worst"))
+        for row, query_id, query, worst in zip(asked, query_ids, wanted, worsts, strict=True):
+            out += [(row, query_id, -negative_id, score) for score, negative_id in tree.search(query, row, k, worst)]
+        columns = zip(*out, strict=True) if out else ((), (), (), ())
         return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=HITS_SCHEMA)
 
     return search
@@ -134,29 +136,31 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vector: str = "embed
 
     Queries are the rows of vectors for which is_query holds. Returns (query_id, rank, vec_id,
     score), ranks from 1; equal scores go to the smaller vec_id. Scores are exact inner
-    products of whole_vectors; only vectors of equal length are compared. Rows that repeat a
-    vec_id with the same vector count once. With fewer than k other vectors all are returned.
+    products of whole_vectors; only vectors of equal length are compared. Every row counts: one
+    that repeats a vec_id is a candidate, and a query, of its own. With fewer than k other
+    vectors all are returned.
 
     Shards and query blocks bound what a task holds: about SHARD_VECTORS vectors and
     QUERY_BLOCK queries.
     """
     ship_package(vectors.sparkSession)
     rows = stored(
-        whole_vectors(vectors, vector)
-        .join(vectors.where(is_query).select(F.col("vec_id").cast("long").alias("asked")).distinct(), F.col("vec_id") == F.col("asked"), "left")
-        .select("vec_id", "v", F.size("v").alias("n"), F.col("asked").isNotNull().alias("is_query"))
-        .distinct(),
+        whole_vectors(vectors, vector, F.coalesce(is_query, F.lit(False)).alias("is_query"))
+        .withColumn("n", F.size("v"))
+        .withColumn("row", F.monotonically_increasing_id()),
         "vectors",
     )
     n_rows, n_queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
     n_shards, n_blocks = -(-n_rows // SHARD_VECTORS) or 1, -(-n_queries // QUERY_BLOCK) or 1
-    shard = F.pmod(F.xxhash64("vec_id"), F.lit(n_shards))
-    block = F.pmod(F.xxhash64(F.lit("block"), F.col("vec_id")), F.lit(n_blocks))
-    points = rows.select("n", shard.alias("shard"), "vec_id", "v")
+    # Both sides of a cogroup need keys of one type: an int and an equal bigint go to different partitions.
+    shard = F.pmod(F.xxhash64("row"), F.lit(n_shards)).cast("int")
+    block = F.pmod(F.xxhash64(F.lit("block"), F.col("row")), F.lit(n_blocks)).cast("int")
+    points = rows.select("n", shard.alias("shard"), "row", "vec_id", "v")
     queries = rows.where("is_query").select(
         F.col("n").alias("length"),
         shard.alias("home"),
         block.alias("block"),
+        F.col("row").alias("asked"),
         F.col("vec_id").alias("query_id"),
         F.col("v").alias("query"),
     )
@@ -167,6 +171,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vector: str = "embed
             "length",
             F.col("home").alias("shard"),
             F.lit(0).alias("block"),
+            "asked",
             "query_id",
             "query",
             F.lit(None).cast("long").alias("worst"),
@@ -176,16 +181,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vector: str = "embed
     at_home = stored(at_home, "home_hits")
     if n_shards == 1:
         return _best(at_home, k)
-    kth = (
-        at_home.groupBy("query_id")
-        .agg(F.when(F.count("*") >= k, F.min("score")).alias("worst"))
-        .withColumnRenamed("query_id", "of_query")
-    )
+    kth = at_home.groupBy(F.col("asked").alias("of_query")).agg(F.when(F.count("*") >= k, F.min("score")).alias("worst"))
     elsewhere = (
-        queries.join(kth, F.col("query_id") == F.col("of_query"), "left")
+        queries.join(kth, F.col("asked") == F.col("of_query"), "left")
         .select("*", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard"))
         .where("shard != home")
-        .select("length", "shard", "block", "query_id", "query", "worst")
+        .select("length", "shard", "block", "asked", "query_id", "query", "worst")
     )
     everywhere = points.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
     return _best(at_home.unionByName(_searched(everywhere, elsewhere, k)), k)
@@ -197,5 +198,5 @@ def _searched(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
