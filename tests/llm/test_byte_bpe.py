@@ -10,6 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tests.llm.odd_rows import SCHEMA, documents
+from zonemart.llm import byte_bpe
 from zonemart.llm.byte_bpe import byte_level_tokenizer, codec, decode_ids, encode_texts, read_ranks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,6 +35,14 @@ def test_random_texts(ranks, expected):
     assert [ids.tolist() for ids in own.encode(texts)] == [expected(text) for text in texts]
 
 
+def test_rows_are_encoded_a_few_at_a_time(spark, ranks, expected, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "ROWS_AT_ONCE", 3)
+    texts = [None, *(f"text {i} é" for i in range(40))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    result = {row.doc_id: row.ids for row in encode_texts(docs, byte_level_tokenizer(ranks)).collect()}
+    assert result == {i: expected(text or "") for i, text in enumerate(texts)}
+
+
 def test_documents_round_trip(spark, ranks, expected):
     rows = documents(6)
     rows += [(9000, "😀 naïve 日本語 <|endoftext|>", *rows[0][2:]), rows[0]]

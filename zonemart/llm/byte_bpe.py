@@ -11,7 +11,7 @@ import base64
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
 import numpy as np
@@ -36,6 +36,8 @@ PARTS = re.compile(
 PART_CACHE = 400_000
 # Texts whose new parts are encoded together.
 TEXTS_AT_ONCE = 50
+# Rows whose ids and starts a task holds before it passes them on.
+ROWS_AT_ONCE = 1_000
 
 TOKENS = "ids array<int>, starts array<int>"
 
@@ -75,21 +77,28 @@ class Codec:
         # A task encodes on its own core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         characters = byte_characters()
+        self.blank = characters[ord(" ")]
         self.spelling = str.maketrans(dict(enumerate(characters)))
         byte_of = {character: byte for byte, character in enumerate(characters)}
         vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = [b""] * (max(vocabulary.values()) + 1)
+        token_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
-            self.token_bytes[number] = bytes(map(byte_of.__getitem__, token))
-        self.lengths = np.array([len(token) for token in self.token_bytes], np.int64)
+            token_bytes[number] = bytes(map(byte_of.__getitem__, token))
+        self.lengths = np.array([len(token) for token in token_bytes], np.int64)
+        # The bytes of all tokens, and where those of each token start.
+        self.token_bytes = np.frombuffer(b"".join(token_bytes), np.uint8)
+        self.token_starts = np.cumsum(self.lengths) - self.lengths
         self.known: dict[str, bytes] = {}
 
     def _learn(self, parts: set[str]) -> None:
         """Remember the ids of new parts; a single word needs no further cutting."""
         words = [part for part in parts if ONE_WORD.fullmatch(part)]
         for word in words:
-            tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.spelling))
+            # ASCII letters spell themselves.
+            spelled = word.replace(" ", self.blank) if word.isascii() else word.encode().decode("latin-1").translate(self.spelling)
+            tokens = self.model.tokenize(spelled)
             self.known[word] = np.array([token.id for token in tokens], np.int32).tobytes()
         others = list(parts.difference(words))
         for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
@@ -110,10 +119,15 @@ class Codec:
         first_byte = np.cumsum(self.lengths[ids]) - self.lengths[ids]
         return (np.cumsum((text & 0xC0) != 0x80) - 1)[first_byte].astype(np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids))
+    def decode(self, ids: Sequence[int]) -> bytes:
+        ids = np.asarray(ids, np.int64)
+        lengths = self.lengths[ids]
+        shift = self.token_starts[ids] - (np.cumsum(lengths) - lengths)
+        at = np.repeat(shift, lengths)
+        at += np.arange(len(at))
+        return self.token_bytes[at].tobytes()
 
-    def whole_characters(self, ids: list[int]) -> str:
+    def whole_characters(self, ids: Sequence[int]) -> str:
         """The text of any run of tokens, without characters of which it has only some bytes."""
         return self.decode(ids).decode("utf-8", "ignore")
 
@@ -142,7 +156,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         ids = own.encode([text or "" for text in texts.to_pylist()])
         return [ids, [own.starts(i, text) for i, text in zip(ids, text_bytes(texts), strict=True)]]
 
-    return map_texts(docs, TOKENS, score)
+    return map_texts(docs, TOKENS, score, at_once=ROWS_AT_ONCE)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -152,8 +166,7 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(tokenizer_json)
         for batch in batches:
-            # One row at a time, since a number takes ten times as much room in Python as in Arrow.
-            decoded = [own.decode(row.values.to_pylist() if row.is_valid else []) for row in batch.column("ids")]
+            decoded = [own.decode(row.values.to_numpy(zero_copy_only=False) if row.is_valid else []) for row in batch.column("ids")]
             yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
 
     ship_package(encoded.sparkSession)
