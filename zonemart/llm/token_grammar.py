@@ -66,6 +66,28 @@ class Grammar:
     lengths: np.ndarray  # ids that rules[i] expands to
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
+        """The ids that symbols stand for: every rule is expanded once and then copied."""
+        at = np.flatnonzero(symbols >= self.first_rule)
+        if not len(at):
+            return symbols
+        used = np.unique(symbols[at])
+        ids = self._unrolled(used)
+        ends = np.cumsum(self.lengths[used - self.first_rule])
+        wide = np.ones(len(symbols), np.int64)
+        which = np.zeros(self.first_rule + len(self.rules), np.int64)
+        which[used] = np.arange(len(used))
+        which = which[symbols[at]]
+        length = self.lengths[symbols[at] - self.first_rule]
+        wide[at] = length
+        out = np.repeat(symbols, wide)
+        place = (np.cumsum(wide) - wide)[at]
+        # Where each id of a rule's copies lies in out, less where it lies in ids.
+        shift = np.repeat(place - (np.cumsum(length) - length), length)
+        inner = np.arange(len(shift))
+        out[inner + shift] = ids[inner + np.repeat(ends[which] - np.cumsum(length), length)]
+        return out
+
+    def _unrolled(self, symbols: np.ndarray) -> np.ndarray:
         while len(at := np.flatnonzero(symbols >= self.first_rule)):
             wide = np.ones(len(symbols), np.int64)
             wide[at] = 2
@@ -104,15 +126,19 @@ def compress_ids(ids: np.ndarray, vocabulary: int) -> Grammar:
     overlap, every second one of the chain is replaced. Where frequent pairs share a hash slot,
     one of them is replaced and the others wait for the next round. It also ends when a round
     has more new rules than SYMBOL_BYTES can still number.
+
+    A pair that was rare stays rare, so later rounds count only pairs with a new symbol and
+    those that waited.
     """
     symbols = ids.astype(np.uint32)
     first_rule = max(vocabulary, int(ids.max()) + 1 if len(ids) else 0)
     rules, lengths = np.empty((0, 2), np.uint32), np.empty(0, np.int64)
+    counted = np.arange(max(0, len(symbols) - 1))
     while True:
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+        pairs = (symbols[counted].astype(np.uint64) << np.uint64(32)) | symbols[counted + 1]
         slots = _slots(pairs)
-        maybe = np.flatnonzero(np.bincount(slots, minlength=1 << SLOT_BITS)[slots] >= MIN_PAIRS)
-        pairs, slots = pairs[maybe], slots[maybe]
+        often = (np.bincount(slots, minlength=1 << SLOT_BITS) >= MIN_PAIRS)[slots]
+        maybe, pairs, slots = counted[often], pairs[often], slots[often]
         ordered = np.sort(pairs)
         first = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
         found = ordered[first[np.diff(first, append=len(ordered)) >= MIN_PAIRS]]
@@ -132,7 +158,14 @@ def compress_ids(ids: np.ndarray, vocabulary: int) -> Grammar:
         lengths = np.concatenate([lengths, width[added[:, 0]] + width[added[:, 1]]])
         rules = np.concatenate([rules, added])
         symbols[at] = new
-        symbols = np.delete(symbols, at + 1)
+        keep, again = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
+        keep[at + 1] = False
+        waits = np.bincount(_slots(found), minlength=1 << SLOT_BITS) > 1
+        again[maybe[hit | waits[slots]]] = again[at] = True
+        # The pair that ends in a new symbol starts one place before it, or two where that place is gone.
+        again[np.maximum(at - 1, 0)] = again[np.maximum(at - 2, 0)] = True
+        symbols, again = symbols[keep], again[keep]
+        counted = np.flatnonzero(again[:-1])
     return Grammar(symbols, first_rule, rules, lengths)
 
 
@@ -197,6 +230,7 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str, by_word: bool):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.by_word = by_word
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.spelling = str.maketrans(dict(enumerate(byte_characters())))
@@ -210,9 +244,10 @@ class TextEncoder:
     def _part(self, part: str) -> bytes:
         if not ONE_WORD.fullmatch(part):
             return self._whole([part])[0]
-        # A single word needs no further cutting.
-        tokens = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.spelling))
-        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        # A single word needs no further cutting, and ASCII letters spell themselves.
+        spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self.spelling)
+        ids = [token.id for token in self.model.tokenize(spelled)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
